@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassaflow import catalog
+from kassaflow.operators import feed as feed_ops
+from kassaflow.operators import normalize as normalize_ops
 from kassaflow.operators import reports, stats, stored_checks
 
 
@@ -121,3 +123,49 @@ def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_store_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_checks.store_directory_issues(_stores(spark, tables_dir))
+
+
+# Feed checks and typing --------------------------------------------------------
+
+def _feed(spark, d):
+    return catalog.feed_rows(spark, d)
+
+
+def null_tokens_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.null_tokens_to_null(_feed(spark, tables_dir))
+
+
+def strip_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.stripped_dates(_feed(spark, tables_dir))
+
+
+def parse_iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.parsed_dates(_feed(spark, tables_dir), mixed=False)
+
+
+def parse_mixed_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.parsed_dates(_feed(spark, tables_dir), mixed=True)
+
+
+def cast_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.cast_keys(_feed(spark, tables_dir))
+
+
+def check_id_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.id_mismatches(_feed(spark, tables_dir))
+
+
+def validate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.validate_feed_files(_feed(spark, tables_dir))
+
+
+def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.feed_quality_by_file(_feed(spark, tables_dir))
+
+
+def normalize_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize_ops.normalize_feed(_feed(spark, tables_dir)).transactions
+
+
+def normalize_feed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize_ops.normalize_feed(_feed(spark, tables_dir)).details
