@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassaflow import catalog
+from kassaflow.plans import load
+from kassaflow.session import work_path
+from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
 from kassaflow.operators import normalize as normalize_ops
 from kassaflow.operators import reports, stats, stored_checks
@@ -169,3 +172,37 @@ def normalize_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_feed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_ops.normalize_feed(_feed(spark, tables_dir)).details
+
+
+# The incremental load ---------------------------------------------------------
+
+_LOADS: dict[tuple[str, str], str] = {}
+
+
+def loaded_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """A store holding the result of loading ``feed_rows`` onto the stored tables.
+
+    The stored tables are copied into a fresh store under the checkpoint
+    folder and the load runs there, so the source folder is never modified.
+    The result is reused by the load's audit views within one application.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key in _LOADS:
+        return TableStore(spark, _LOADS[key])
+    store = TableStore(spark, work_path(spark, "store"))
+    store.seed(_tx(spark, tables_dir), _details(spark, tables_dir))
+    load.run_load(spark, _feed(spark, tables_dir), store)
+    _LOADS[key] = store.root
+    return store
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = loaded_store(spark, tables_dir)
+    return load.stored_joined(store.transactions(), store.details())
+
+
+def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = loaded_store(spark, tables_dir)
+    return load.load_order(store.load_log()).select(
+        "FeedFile", "LandedAt", "load_order", "status", "new_transactions", "new_details"
+    )

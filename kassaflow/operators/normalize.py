@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.functions import parse_iso_timestamp, read_decimal, read_integer
@@ -25,28 +25,36 @@ class NormalizedFeed:
     verdicts: DataFrame  # FeedFile, LandedAt, rows, bad_rows, accepted, reason
 
 
+def transaction_fields() -> dict[str, Column]:
+    """Typed transaction columns over token-mapped feed text."""
+    return {
+        "TransactionID": read_integer(F.col("TransactionID")),
+        "StoreID": read_integer(F.col("StoreID")),
+        "CustomerID": read_integer(F.col("CustomerID")),
+        "TransactionDate": parse_iso_timestamp(F.col("TransactionDate"), whole_seconds=True),
+        "TotalAmount": read_decimal(F.col("TotalAmount")),
+    }
+
+
+def detail_fields() -> dict[str, Column]:
+    """Typed detail columns over token-mapped feed text; the key comes from TransactionID_1."""
+    return {
+        "TransactionDetailID": read_integer(F.col("TransactionDetailID")),
+        "TransactionID": read_integer(F.col("TransactionID_1")),
+        "ProductID": read_integer(F.col("ProductID")),
+        "CampaignID": read_integer(F.col("CampaignID")),
+        "Quantity": read_integer(F.col("Quantity")),
+        "TotalPrice": read_decimal(F.col("TotalPrice")),
+        "PriceAtPurchase": read_decimal(F.col("PriceAtPurchase")),
+    }
+
+
 def typed_transactions(tokened: DataFrame) -> DataFrame:
-    return tokened.select(
-        "FeedFile",
-        read_integer(F.col("TransactionID")).alias("TransactionID"),
-        read_integer(F.col("StoreID")).alias("StoreID"),
-        read_integer(F.col("CustomerID")).alias("CustomerID"),
-        parse_iso_timestamp(F.col("TransactionDate"), whole_seconds=True).alias("TransactionDate"),
-        read_decimal(F.col("TotalAmount")).alias("TotalAmount"),
-    )
+    return tokened.select("FeedFile", *[c.alias(n) for n, c in transaction_fields().items()])
 
 
 def typed_details(tokened: DataFrame) -> DataFrame:
-    return tokened.select(
-        "FeedFile",
-        read_integer(F.col("TransactionDetailID")).alias("TransactionDetailID"),
-        read_integer(F.col("TransactionID_1")).alias("TransactionID"),
-        read_integer(F.col("ProductID")).alias("ProductID"),
-        read_integer(F.col("CampaignID")).alias("CampaignID"),
-        read_integer(F.col("Quantity")).alias("Quantity"),
-        read_decimal(F.col("TotalPrice")).alias("TotalPrice"),
-        read_decimal(F.col("PriceAtPurchase")).alias("PriceAtPurchase"),
-    )
+    return tokened.select("FeedFile", *[c.alias(n) for n, c in detail_fields().items()])
 
 
 def normalize_feed(feed: DataFrame) -> NormalizedFeed:
