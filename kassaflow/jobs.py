@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassaflow import catalog
-from kassaflow.plans import load
+from kassaflow.plans import audit, load
 from kassaflow.session import work_path
 from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
@@ -206,3 +206,37 @@ def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.load_order(store.load_log()).select(
         "FeedFile", "LandedAt", "load_order", "status", "new_transactions", "new_details"
     )
+
+
+# Deltas and what the insert-only load leaves out --------------------------------
+
+
+def _normalized(spark, d):
+    return normalize_ops.normalize_feed(_feed(spark, d))
+
+
+def new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.new_transactions(_normalized(spark, tables_dir).transactions, _tx(spark, tables_dir))
+
+
+def new_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = _normalized(spark, tables_dir)
+    return audit.new_details(n.transactions, n.details, _tx(spark, tables_dir))
+
+
+def conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.conflicting_versions(_normalized(spark, tables_dir).transactions, _tx(spark, tables_dir))
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.detail_key_issues(_normalized(spark, tables_dir).details, _details(spark, tables_dir))
+
+
+def dropped_late_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = loaded_store(spark, tables_dir)
+    return audit.dropped_late_details(_normalized(spark, tables_dir).details, store.transactions(), store.details())
+
+
+def ignored_transaction_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = loaded_store(spark, tables_dir)
+    return audit.ignored_transaction_edits(_normalized(spark, tables_dir).transactions, store.transactions())
