@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kassaflow import catalog
 from kassaflow.plans import audit, load
 from kassaflow.session import work_path
+from kassaflow.sources import csv_stage
 from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
 from kassaflow.operators import normalize as normalize_ops
@@ -240,3 +241,24 @@ def dropped_late_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ignored_transaction_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = loaded_store(spark, tables_dir)
     return audit.ignored_transaction_edits(_normalized(spark, tables_dir).transactions, store.transactions())
+
+
+# Staging normalised output as CSV ---------------------------------------------
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the normalised transactions and details as CSV folders (replacing
+    earlier content) and return the transaction folder read back, typed."""
+    norm = _normalized(spark, tables_dir)
+    root = work_path(spark, "staged")
+    tx_folder, det_folder = f"{root}/transactions", f"{root}/details"
+    csv_stage.stage_normalized(norm.transactions, norm.details, tx_folder, det_folder)
+    return csv_stage.read_staged(spark, tx_folder, csv_stage.STAGED_TRANSACTION_SCHEMA)
+
+
+def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the normalised transactions as CSV and read them back with inferred types."""
+    norm = _normalized(spark, tables_dir)
+    folder = work_path(spark, "staged-transactions")
+    csv_stage.write_staged_csv(norm.transactions, folder)
+    return csv_stage.read_staged_inferred(spark, folder)
