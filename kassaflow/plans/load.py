@@ -47,17 +47,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.operators.feed import bad_key, id_mismatch, null_tokens_to_null
 from kassaflow.operators.normalize import detail_fields, transaction_fields
-from kassaflow.schemas import DETAIL_COLUMNS, STORED_JOINED_COLUMNS, TRANSACTION_COLUMNS
-from kassaflow.sources.tables import TableStore
+from kassaflow.schemas import BUSINESS_COLUMNS, DETAIL_COLUMNS, STORED_JOINED_COLUMNS, TRANSACTION_COLUMNS
+from kassaflow.sources.tables import TableStore, path_exists
 
 TX_VALUE_COLUMNS = ["StoreID", "CustomerID", "TransactionDate", "TotalAmount"]
 DETAIL_VALUE_COLUMNS = ["ProductID", "CampaignID", "Quantity", "TotalPrice", "PriceAtPurchase"]
 MAX_ROUNDS = 10_000
+QUARANTINE_COLUMNS = ["FeedFile", "LandedAt"] + BUSINESS_COLUMNS + ["reason"]
 
 
 def typed_feed_lines(feed: DataFrame) -> DataFrame:
@@ -102,13 +104,26 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def plan_load(spark: SparkSession, lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame) -> LoadPlan:
+def plan_load(
+    spark: SparkSession,
+    lines: DataFrame,
+    stored_tx: DataFrame,
+    stored_details: DataFrame,
+    single_file: bool = False,
+) -> LoadPlan:
     """Decide every file's outcome and the rows to append, against the stored tables.
 
     ``lines`` is ``typed_feed_lines`` of the files to load (materialised by the
     caller). Nothing is written here except checkpoints of small tables.
+    With ``single_file`` (the lines hold one file, as in a micro-batch of the
+    landing stream) no file depends on another, every transaction not stored
+    is new, and the outcome is decided directly without rounds.
     """
-    files = _file_verdicts(lines).checkpoint()
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df if single_file else df.checkpoint()
+
+    files = cut(_file_verdicts(lines))
     accepted = files.where("accepted").select("FeedFile", "ok")
     good = lines.join(files.where(~F.col("accepted")).select("FeedFile"), "FeedFile", "left_anti")
 
@@ -141,7 +156,8 @@ def plan_load(spark: SparkSession, lines: DataFrame, stored_tx: DataFrame, store
                 "_clash0"
             ),
         )
-    ).checkpoint()
+    )
+    dr = cut(dr)
 
     clash0 = dr.groupBy("FeedFile", "TransactionID").agg(F.max("_clash0").alias("d0clash"))
     ftpn = (
@@ -154,7 +170,27 @@ def plan_load(spark: SparkSession, lines: DataFrame, stored_tx: DataFrame, store
             (F.col("versions") > 1).alias("conflict"),
             F.coalesce("d0clash", F.lit(False)).alias("d0clash"),
         )
-    ).checkpoint()
+    )
+    ftpn = cut(ftpn)
+
+    # Keys on more than one line of one file (among not-yet-stored transactions).
+    repeated = (
+        dr.groupBy("FeedFile", "TransactionDetailID").count().where(F.col("count") > 1)
+        .select("FeedFile", "TransactionDetailID")
+    )
+    drr = cut(dr.join(repeated, ["FeedFile", "TransactionDetailID"], "left_semi").select(
+        "FeedFile", "TransactionDetailID", "TransactionID"
+    ))
+
+    if single_file:
+        static = ftpn.where(F.col("conflict") | F.col("d0clash")).groupBy("FeedFile").agg(
+            F.max("conflict").alias("conflict")
+        )
+        repeats = drr.groupBy("FeedFile", "TransactionDetailID").count().where(F.col("count") > 1).select(
+            "FeedFile", F.lit(False).alias("conflict")
+        )
+        rejected = static.unionByName(repeats).groupBy("FeedFile").agg(F.max("conflict").alias("conflict"))
+        return _finish(files, accepted, rejected, ftpn, tx, dr, rounds=1)
 
     # Dependent transactions: carried by several files, or sharing a detail key
     # with another transaction.
@@ -174,15 +210,6 @@ def plan_load(spark: SparkSession, lines: DataFrame, stored_tx: DataFrame, store
     dep = multi.unionByName(dx.select("TransactionID")).distinct().checkpoint()
     ftdep = ftpn.join(dep, "TransactionID", "left_semi").checkpoint()
 
-    # Keys on more than one line of one file (among not-yet-stored transactions).
-    repeated = (
-        dr.groupBy("FeedFile", "TransactionDetailID").count().where(F.col("count") > 1)
-        .select("FeedFile", "TransactionDetailID")
-    )
-    drr = dr.join(repeated, ["FeedFile", "TransactionDetailID"], "left_semi").select(
-        "FeedFile", "TransactionDetailID", "TransactionID"
-    ).checkpoint()
-
     # Files rejected whatever happens before them.
     static = (
         ftpn.join(dep, "TransactionID", "left_anti")
@@ -250,6 +277,12 @@ def plan_load(spark: SparkSession, lines: DataFrame, stored_tx: DataFrame, store
         if changed == 0 or rounds >= MAX_ROUNDS:
             break
 
+    return _finish(files, accepted, rejected, ftpn, tx, dr, rounds)
+
+
+def _finish(files, accepted, rejected, ftpn, tx, dr, rounds) -> LoadPlan:
+    """Rows to append once the rejected files are known: each new transaction
+    is stored by the first loaded file (in load order) that carries it."""
     loaded = accepted.join(rejected, "FeedFile", "left_anti")
     storing = (
         ftpn.join(loaded, "FeedFile", "left_semi")
@@ -292,7 +325,9 @@ def _log_rows(outcome: DataFrame, staged_tx: DataFrame, staged_det: DataFrame, b
     )
 
 
-def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None) -> None:
+def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None, journal: bool = True) -> None:
+    """Append a staged batch: details, then transactions, then quarantined rows
+    and log rows, each minus what is already stored, so repeating it is safe."""
     spark = store.spark
     staged_det = spark.read.parquet(store.batch_path(batch_id, "details"))
     staged_tx = spark.read.parquet(store.batch_path(batch_id, "transactions"))
@@ -306,9 +341,14 @@ def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | N
     store.append("transactions", tx)
     if on_step:
         on_step("transactions_written")
+    if path_exists(spark, store.batch_path(batch_id, "quarantine")):
+        staged_q = spark.read.parquet(store.batch_path(batch_id, "quarantine"))
+        done = store.read("quarantine").select("FeedFile").distinct()
+        store.append("quarantine", staged_q.join(done, "FeedFile", "left_anti"))
     log = staged_log.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
     store.append("load_log", log)
-    store.journal_mark(batch_id, "committed")
+    if journal:
+        store.journal_mark(batch_id, "committed")
 
 
 def run_load(
@@ -316,38 +356,188 @@ def run_load(
     feed: DataFrame,
     store: TableStore,
     on_step: Callable[[str], None] | None = None,
+    quarantine: bool = False,
+    batch_id: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Load every feed file not yet in the store's load log; returns this run's log rows.
 
-    ``feed`` has the feed_rows layout (FeedFile, LandedAt and twelve text
+    ``feed`` has the feed_rows layout (FeedFile, LandedAt and twelve raw text
     columns). ``on_step`` is called with the name of each completed write.
+    With ``quarantine``, the raw rows of every rejected file are set aside in
+    the store's ``quarantine`` table with the reason.
+
+    A caller that replays batches by a stable ``batch_id`` (a stream's epoch)
+    passes it: a batch already staged under that id is committed as staged
+    rather than planned again. Without it, the run first finishes any batch an
+    earlier run staged but did not commit, then plans the files not yet logged.
+    ``single_file`` tells the planner the feed holds one file.
     """
-    store.create_if_absent()
-    for pending in store.unfinished_batches():
-        _commit(store, pending, on_step)
+    replay = batch_id is not None
+    if not replay:
+        store.create_if_absent()
+        for pending in store.unfinished_batches():
+            _commit(store, pending, on_step)
+        logged = store.load_log().select("FeedFile")
+        todo = feed.join(logged, "FeedFile", "left_anti")
+        batch_id = store.new_batch_id()
+    else:
+        if path_exists(spark, store.batch_path(batch_id, "log")):
+            _commit(store, batch_id, on_step, journal=False)
+            return spark.read.parquet(store.batch_path(batch_id, "log"))
+        todo = feed
 
-    logged = store.load_log().select("FeedFile")
-    todo = feed.join(logged, "FeedFile", "left_anti")
-    batch_id = store.new_batch_id()
     typed_path = store.batch_path(batch_id, "typed")
-    typed_feed_lines(todo).write.parquet(typed_path)
+    typed_feed_lines(todo).write.mode("overwrite").parquet(typed_path)
     lines = spark.read.parquet(typed_path)
-    if lines.isEmpty():
+    if not single_file and lines.isEmpty():
         return spark.createDataFrame([], store.TABLES["load_log"])
 
-    plan = plan_load(spark, lines, store.transactions(), store.details())
-    plan.details.write.parquet(store.batch_path(batch_id, "details"))
-    plan.transactions.write.parquet(store.batch_path(batch_id, "transactions"))
+    plan = plan_load(spark, lines, store.transactions(), store.details(), single_file=single_file)
+    plan.details.write.mode("overwrite").parquet(store.batch_path(batch_id, "details"))
+    plan.transactions.write.mode("overwrite").parquet(store.batch_path(batch_id, "transactions"))
     staged_tx = spark.read.parquet(store.batch_path(batch_id, "transactions"))
     staged_det = spark.read.parquet(store.batch_path(batch_id, "details"))
+    if quarantine:
+        rejected = plan.files.where(F.col("reason").isNotNull()).select("FeedFile", "reason")
+        todo.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+            store.batch_path(batch_id, "quarantine")
+        )
+    # The log is staged last: its presence marks the batch as fully planned.
     _log_rows(plan.files, staged_tx, staged_det, batch_id).write.parquet(store.batch_path(batch_id, "log"))
-    store.journal_mark(batch_id, "planned")
+    if not replay:
+        store.journal_mark(batch_id, "planned")
     if on_step:
         on_step("planned")
-    _commit(store, batch_id, on_step)
+    _commit(store, batch_id, on_step, journal=not replay)
     return spark.read.parquet(store.batch_path(batch_id, "log"))
 
 
+def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> DataFrame:
+    """The load log row of a feed holding one file, decided against the stored tables.
+
+    With one file nothing earlier in the batch can store a transaction, so a
+    transaction is new exactly when it is not stored. Each line is joined once
+    to the stored IDs and detail keys; two small aggregates (versions per new
+    transaction, lines per detail key of new transactions) complete the checks.
+    """
+    ids = stored_tx.select("TransactionID", F.lit(True).alias("_stored")).where(F.col("TransactionID").isNotNull())
+    keys = stored_details.select(F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st"))
+    joined = lines.join(ids, "TransactionID", "left").join(
+        keys, F.col("d_TransactionDetailID") == F.col("_sd"), "left"
+    )
+    new = ~F.coalesce(F.col("_stored"), F.lit(False))
+    same = F.coalesce(F.col("_st") == F.col("d_TransactionID"), F.lit(False))
+    flagged = joined.select(
+        "FeedFile",
+        "LandedAt",
+        "_mismatch",
+        "_badkey",
+        "TransactionID",
+        "d_TransactionDetailID",
+        new.alias("_new"),
+        (new & F.col("_sd").isNotNull() & same).alias("_leftover"),
+        (new & F.col("_sd").isNotNull() & ~same).alias("_clash"),
+        F.struct(*TX_VALUE_COLUMNS).alias("_version"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    per_tx = (
+        flagged.where("_new")
+        .groupBy("FeedFile", "TransactionID")
+        .agg(F.count_distinct("_version").alias("_versions"))
+        .groupBy("FeedFile")
+        .agg(F.count(F.lit(1)).alias("_new_tx"), F.max(F.col("_versions") > 1).alias("_conflict"))
+    )
+    per_key = (
+        flagged.where("_new")
+        .groupBy("FeedFile", "d_TransactionDetailID")
+        .count()
+        .groupBy("FeedFile")
+        .agg(F.max(F.col("count") > 1).alias("_repeat"))
+    )
+    per_file = flagged.groupBy("FeedFile").agg(
+        F.min("LandedAt").alias("LandedAt"),
+        F.max("_mismatch").alias("_m"),
+        F.max("_badkey").alias("_b"),
+        F.max("_clash").alias("_c"),
+        F.count(F.when(F.col("_new") & ~F.col("_leftover"), 1)).alias("_new_det"),
+    )
+    d = per_file.join(per_tx, "FeedFile", "left").join(per_key, "FeedFile", "left")
+    reason = (
+        F.when(F.col("_m"), "id_mismatch")
+        .when(F.col("_b"), "bad_key")
+        .when(F.coalesce("_conflict", F.lit(False)), "conflicting_version")
+        .when(F.col("_c") | F.coalesce("_repeat", F.lit(False)), "detail_key")
+    )
+    new_tx = F.coalesce(F.col("_new_tx"), F.lit(0))
+    status = F.when(reason.isNotNull(), "rejected").when(new_tx > 0, "loaded").otherwise("nothing_new")
+    loaded = status == "loaded"
+    return d.select(
+        "FeedFile",
+        "LandedAt",
+        F.lit(None).cast("bigint").alias("load_order"),
+        status.alias("status"),
+        reason.alias("reason"),
+        F.when(loaded, new_tx).otherwise(0).cast("bigint").alias("new_transactions"),
+        F.when(loaded, F.col("_new_det")).otherwise(0).cast("bigint").alias("new_details"),
+        F.lit(batch_id).alias("batch_id"),
+    )
+
+
+def load_single_file(
+    spark: SparkSession,
+    feed: DataFrame,
+    store: TableStore,
+    batch_id: str,
+    on_step: Callable[[str], None] | None = None,
+    quarantine: bool = True,
+) -> None:
+    """Apply the load rules to a feed holding one file (a stream micro-batch).
+
+    The file's decision (its load log row: status, reason and counts) is staged
+    first under ``batch_id``; it is made against the stored tables before any
+    write. The writes that follow are stated relative to the current stored
+    tables, in this order: the file's detail lines of transactions not yet
+    stored (minus lines already stored under the same transaction), then the
+    transactions not yet stored, then quarantined rows and the log row. Replaying
+    a batch id after a stop anywhere in between keeps the staged decision and
+    completes the same writes, so nothing is lost or stored twice.
+    """
+    decision_path = store.batch_path(batch_id, "log")
+    # The file is parsed once and kept (spilling to disk if large) for the
+    # decision and the writes; it is released at the end.
+    lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    if not path_exists(spark, decision_path):
+        single_file_decision(lines, store.transactions(), store.details(), batch_id).write.mode(
+            "overwrite"
+        ).parquet(decision_path)
+        if on_step:
+            on_step("planned")
+    decision = spark.read.parquet(decision_path)
+    status = {r["status"] for r in decision.select("status").collect()}
+    if "loaded" in status:
+        stored_ids = store.transactions().select("TransactionID")
+        det = (
+            lines.select(*[F.col("d_" + c).alias(c) for c in DETAIL_COLUMNS])
+            .join(stored_ids, "TransactionID", "left_anti")
+            .join(store.details().select("TransactionDetailID", "TransactionID"),
+                  ["TransactionDetailID", "TransactionID"], "left_anti")
+        )
+        store.append("details", det)
+        if on_step:
+            on_step("details_written")
+        tx = lines.select(*TRANSACTION_COLUMNS).distinct().join(stored_ids, "TransactionID", "left_anti")
+        store.append("transactions", tx)
+        if on_step:
+            on_step("transactions_written")
+    if "rejected" in status and quarantine:
+        reasons = decision.where(F.col("status") == "rejected").select("FeedFile", "reason")
+        done = store.read("quarantine").select("FeedFile").distinct()
+        rows = feed.join(reasons, "FeedFile").join(done, "FeedFile", "left_anti").select(*QUARANTINE_COLUMNS)
+        store.append("quarantine", rows)
+    store.append("load_log", decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti"))
+    lines.unpersist()
+
+
 def stored_joined(store_tx: DataFrame, store_details: DataFrame) -> DataFrame:
     """Stored transactions full outer joined to stored details on TransactionID:
     one row per detail plus one per transaction without details."""

@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassaflow.schemas import DETAIL_SCHEMA, LOAD_LOG_SCHEMA, TRANSACTION_SCHEMA
+from kassaflow.schemas import BUSINESS_COLUMNS, DETAIL_SCHEMA, LOAD_LOG_SCHEMA, TRANSACTION_SCHEMA
 
 JOURNAL_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.StringType(), False), T.StructField("state", T.StringType(), False)]
 )
 
+# Raw rows of rejected feed files, with the reason the load gave.
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("FeedFile", T.StringType(), False), T.StructField("LandedAt", T.TimestampNTZType(), True)]
+    + [T.StructField(c, T.StringType(), True) for c in BUSINESS_COLUMNS]
+    + [T.StructField("reason", T.StringType(), True)]
+)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a dataset exists at ``path``; only a missing path counts as absent."""
@@ -36,6 +43,7 @@ class TableStore:
         "details": DETAIL_SCHEMA,
         "load_log": LOAD_LOG_SCHEMA,
         "journal": JOURNAL_SCHEMA,
+        "quarantine": QUARANTINE_SCHEMA,
     }
 
     def __init__(self, spark: SparkSession, root: str):
