@@ -14,5 +14,8 @@ def format_timestamp(c: Column) -> Column:
 
 
 def format_percent(share: Column) -> Column:
-    """One-decimal percent label, halves rounded away from zero: 6.25 gives '6.3%'."""
-    return F.format_string("%.1f%%", F.round(share, 1))
+    """One-decimal percent label, halves rounded away from zero: 6.25 gives '6.3%'.
+
+    Null stays null (``format_string`` would print a null argument as text).
+    """
+    return F.when(share.isNotNull(), F.format_string("%.1f%%", F.round(share, 1)))
