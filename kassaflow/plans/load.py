@@ -506,13 +506,15 @@ def load_single_file(
     # The file is parsed once and kept (spilling to disk if large) for the
     # decision and the writes; it is released at the end.
     lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    if not path_exists(spark, decision_path):
-        single_file_decision(lines, store.transactions(), store.details(), batch_id).write.mode(
-            "overwrite"
-        ).parquet(decision_path)
+    if path_exists(spark, decision_path):
+        decision = spark.read.parquet(decision_path)
+    else:
+        # One row per file of the batch: small enough to hold on the driver.
+        rows = single_file_decision(lines, store.transactions(), store.details(), batch_id).collect()
+        decision = spark.createDataFrame(rows, store.TABLES["load_log"])
+        decision.write.mode("overwrite").parquet(decision_path)
         if on_step:
             on_step("planned")
-    decision = spark.read.parquet(decision_path)
     status = {r["status"] for r in decision.select("status").collect()}
     if "loaded" in status:
         stored_ids = store.transactions().select("TransactionID")
