@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kassaflow.functions.text import strip_white_space
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
 
 
 def is_plain_decimal(c: Column) -> Column:
@@ -28,7 +27,9 @@ def read_integer(c: Column) -> Column:
     decimal number, or a value outside the 64-bit range, gives null.
     """
     s = strip_white_space(c)
-    whole = F.regexp_extract(s, _INTEGER_PART, 1)
+    # Once the text is known to be a plain decimal, its integer part is the
+    # text before the point.
+    whole = F.substring_index(s, ".", 1)
     return F.when(s.rlike(PLAIN_DECIMAL), whole.try_cast("bigint"))
 
 

@@ -77,10 +77,8 @@ _ISO_PATTERN, _ISO_REPLACEMENT = _combined(ISO_FORMS)
 _MIXED_PATTERN, _MIXED_REPLACEMENT = _combined(MIXED_FORMS)
 
 
-def _parse(c: Column, pattern: str, replacement: str, whole_seconds: bool) -> Column:
-    s = strip_white_space(c)
-    canonical = F.when(s.rlike(pattern), F.regexp_replace(s, pattern, replacement))
-    parts = F.split(canonical, r"\|", -1)
+def _from_parts(parts: Column, whole_seconds: bool) -> Column:
+    """Timestamp from the split canonical text, or null if impossible."""
 
     def part(i: int) -> Column:
         return F.nullif(parts.getItem(i), F.lit(""))
@@ -97,10 +95,16 @@ def _parse(c: Column, pattern: str, replacement: str, whole_seconds: bool) -> Co
         fraction = F.rpad(F.substring(F.coalesce(part(6), F.lit("")), 1, 6), 6, "0")
         seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
     in_range = (hour <= 23) & (minute <= 59) & (whole.cast("int") <= 59)
-    return F.when(
-        canonical.isNotNull() & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds),
-    )
+    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+
+
+def _parse(c: Column, pattern: str, replacement: str, whole_seconds: bool) -> Column:
+    s = strip_white_space(c)
+    canonical = F.when(s.rlike(pattern), F.regexp_replace(s, pattern, replacement))
+    # The canonical text is bound once per row (a one-element transform), so
+    # the regular expression runs once instead of once per extracted field.
+    parts = F.split(canonical, r"\|", -1)
+    return F.transform(F.array(parts), lambda p: _from_parts(p, whole_seconds)).getItem(0)
 
 
 def parse_iso_timestamp(c: Column, whole_seconds: bool = False) -> Column:
