@@ -110,6 +110,7 @@ def plan_load(
     stored_tx: DataFrame,
     stored_details: DataFrame,
     single_file: bool = False,
+    work_dir: str | None = None,
 ) -> LoadPlan:
     """Decide every file's outcome and the rows to append, against the stored tables.
 
@@ -120,8 +121,19 @@ def plan_load(
     is new, and the outcome is decided directly without rounds.
     """
 
+    counter = [0]
+
     def cut(df: DataFrame) -> DataFrame:
-        return df if single_file else df.checkpoint()
+        """Materialise an intermediate table: as Parquet under ``work_dir`` (a
+        shared folder of this batch) when given, else as a reliable checkpoint."""
+        if single_file:
+            return df
+        if work_dir is None:
+            return df.checkpoint()
+        counter[0] += 1
+        path = f"{work_dir}/step-{counter[0]:03d}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
     files = cut(_file_verdicts(lines))
     accepted = files.where("accepted").select("FeedFile", "ok")
@@ -206,9 +218,10 @@ def plan_load(
         .join(accepted, "FeedFile")
         .select("FeedFile", "ok", "TransactionDetailID", "TransactionID")
         .distinct()
-    ).checkpoint()
-    dep = multi.unionByName(dx.select("TransactionID")).distinct().checkpoint()
-    ftdep = ftpn.join(dep, "TransactionID", "left_semi").checkpoint()
+    )
+    dx = cut(dx)
+    dep = cut(multi.unionByName(dx.select("TransactionID")).distinct())
+    ftdep = cut(ftpn.join(dep, "TransactionID", "left_semi"))
 
     # Files rejected whatever happens before them.
     static = (
@@ -264,7 +277,7 @@ def plan_load(
     rounds = 0
     while True:
         rounds += 1
-        nxt = step(rejected).checkpoint()
+        nxt = cut(step(rejected))
         changed = (
             nxt.select("FeedFile").join(rejected.select("FeedFile"), "FeedFile", "full_outer")
             .join(nxt.select("FeedFile", F.lit(1).alias("_a")), "FeedFile", "left")
@@ -393,7 +406,10 @@ def run_load(
     if not single_file and lines.isEmpty():
         return spark.createDataFrame([], store.TABLES["load_log"])
 
-    plan = plan_load(spark, lines, store.transactions(), store.details(), single_file=single_file)
+    plan = plan_load(
+        spark, lines, store.transactions(), store.details(), single_file=single_file,
+        work_dir=store.batch_path(batch_id, "work"),
+    )
     plan.details.write.mode("overwrite").parquet(store.batch_path(batch_id, "details"))
     plan.transactions.write.mode("overwrite").parquet(store.batch_path(batch_id, "transactions"))
     staged_tx = spark.read.parquet(store.batch_path(batch_id, "transactions"))
