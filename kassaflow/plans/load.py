@@ -522,8 +522,10 @@ def load_single_file(
     # The file is parsed once and kept (spilling to disk if large) for the
     # decision and the writes; it is released at the end.
     lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    if path_exists(spark, decision_path):
+    replayed = path_exists(spark, decision_path)
+    if replayed:
         decision = spark.read.parquet(decision_path)
+        rows = decision.collect()
     else:
         # One row per file of the batch: small enough to hold on the driver.
         rows = single_file_decision(lines, store.transactions(), store.details(), batch_id).collect()
@@ -531,7 +533,7 @@ def load_single_file(
         decision.write.mode("overwrite").parquet(decision_path)
         if on_step:
             on_step("planned")
-    status = {r["status"] for r in decision.select("status").collect()}
+    status = {r["status"] for r in rows}
     if "loaded" in status:
         stored_ids = store.transactions().select("TransactionID")
         det = (
@@ -552,7 +554,9 @@ def load_single_file(
         done = store.read("quarantine").select("FeedFile").distinct()
         rows = feed.join(reasons, "FeedFile").join(done, "FeedFile", "left_anti").select(*QUARANTINE_COLUMNS)
         store.append("quarantine", rows)
-    store.append("load_log", decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti"))
+    if replayed:
+        decision = decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
+    store.append("load_log", decision)
     lines.unpersist()
 
 
