@@ -262,3 +262,9 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_path(spark, "staged-transactions")
     csv_stage.write_staged_csv(norm.transactions, folder)
     return csv_stage.read_staged_inferred(spark, folder)
+
+
+def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from sale to landing per till folder, over accepted feed files."""
+    n = _normalized(spark, tables_dir)
+    return audit.landing_delay(n.transactions, n.verdicts)

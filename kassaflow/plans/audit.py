@@ -108,3 +108,23 @@ def ignored_transaction_edits(norm_tx: DataFrame, final_tx: DataFrame) -> DataFr
         .select("FeedFile", *TRANSACTION_COLUMNS, F.col("_s_TotalAmount").alias("stored_amount"))
         .distinct()
     )
+
+
+def landing_delay(norm_tx: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How many days after the sale each feed transaction landed, per till folder.
+
+    Over the typed transactions of accepted files with a readable date: the
+    delay is the number of calendar days from TransactionDate to the file's
+    LandedAt; ``till`` is the FeedFile's folder. One row per (till, delay_days)
+    with the number of transaction rows, so late-data handling can be sized
+    from the tail. Replays count once per file that carries them.
+    """
+    landed = verdicts.select("FeedFile", "LandedAt")
+    rows = norm_tx.where(F.col("TransactionDate").isNotNull()).join(landed, "FeedFile")
+    till = F.when(F.instr("FeedFile", "/") > 0, F.substring_index("FeedFile", "/", 1)).otherwise(F.lit(""))
+    delay = F.datediff(F.to_date("LandedAt"), F.to_date("TransactionDate"))
+    return (
+        rows.groupBy(till.alias("till"), delay.alias("delay_days"))
+        .agg(F.count(F.lit(1)).alias("transactions"))
+        .orderBy("till", "delay_days")
+    )

@@ -44,6 +44,7 @@ input adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -132,7 +133,7 @@ def plan_load(
             return df.checkpoint()
         counter[0] += 1
         path = f"{work_dir}/step-{counter[0]:03d}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     files = cut(_file_verdicts(lines))
@@ -338,13 +339,27 @@ def _log_rows(outcome: DataFrame, staged_tx: DataFrame, staged_det: DataFrame, b
     )
 
 
+def _staged_attempt(store: TableStore, batch_id: str) -> str | None:
+    """Folder of the attempt that fully staged ``batch_id`` (its log is written
+    last), or None. Each attempt stages into a folder of its own, so a stopped
+    attempt's partial files are never overwritten, only ignored."""
+    logs = store.batch_path(batch_id, "attempt-*/log")
+    if not path_exists(store.spark, logs):
+        return None
+    rows = store.spark.read.parquet(logs).select("batch_id").distinct().orderBy("batch_id").limit(1).collect()
+    return store.batch_path(rows[0]["batch_id"], "") if rows else None
+
+
 def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None, journal: bool = True) -> None:
     """Append a staged batch: details, then transactions, then quarantined rows
     and log rows, each minus what is already stored, so repeating it is safe."""
     spark = store.spark
-    staged_det = spark.read.parquet(store.batch_path(batch_id, "details"))
-    staged_tx = spark.read.parquet(store.batch_path(batch_id, "transactions"))
-    staged_log = spark.read.parquet(store.batch_path(batch_id, "log"))
+    attempt = _staged_attempt(store, batch_id)
+    if attempt is None:
+        return
+    staged_det = spark.read.parquet(f"{attempt}details")
+    staged_tx = spark.read.parquet(f"{attempt}transactions")
+    staged_log = spark.read.parquet(f"{attempt}log")
     stored_det = store.details().select("TransactionDetailID", "TransactionID")
     det = staged_det.join(stored_det, ["TransactionDetailID", "TransactionID"], "left_anti")
     store.append("details", det)
@@ -354,8 +369,8 @@ def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | N
     store.append("transactions", tx)
     if on_step:
         on_step("transactions_written")
-    if path_exists(spark, store.batch_path(batch_id, "quarantine")):
-        staged_q = spark.read.parquet(store.batch_path(batch_id, "quarantine"))
+    if path_exists(spark, f"{attempt}quarantine"):
+        staged_q = spark.read.parquet(f"{attempt}quarantine")
         done = store.read("quarantine").select("FeedFile").distinct()
         store.append("quarantine", staged_q.join(done, "FeedFile", "left_anti"))
     log = staged_log.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
@@ -395,38 +410,38 @@ def run_load(
         todo = feed.join(logged, "FeedFile", "left_anti")
         batch_id = store.new_batch_id()
     else:
-        if path_exists(spark, store.batch_path(batch_id, "log")):
+        attempt = _staged_attempt(store, batch_id)
+        if attempt is not None:
             _commit(store, batch_id, on_step, journal=False)
-            return spark.read.parquet(store.batch_path(batch_id, "log"))
+            return spark.read.parquet(f"{attempt}log")
         todo = feed
 
-    typed_path = store.batch_path(batch_id, "typed")
-    typed_feed_lines(todo).write.mode("overwrite").parquet(typed_path)
-    lines = spark.read.parquet(typed_path)
+    # Everything this attempt writes goes below a folder of its own.
+    attempt_id = f"{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+    staged = store.batch_path(attempt_id, "")
+    typed_feed_lines(todo).write.parquet(f"{staged}typed")
+    lines = spark.read.parquet(f"{staged}typed")
     if not single_file and lines.isEmpty():
         return spark.createDataFrame([], store.TABLES["load_log"])
 
     plan = plan_load(
-        spark, lines, store.transactions(), store.details(), single_file=single_file,
-        work_dir=store.batch_path(batch_id, "work"),
+        spark, lines, store.transactions(), store.details(), single_file=single_file, work_dir=f"{staged}work"
     )
-    plan.details.write.mode("overwrite").parquet(store.batch_path(batch_id, "details"))
-    plan.transactions.write.mode("overwrite").parquet(store.batch_path(batch_id, "transactions"))
-    staged_tx = spark.read.parquet(store.batch_path(batch_id, "transactions"))
-    staged_det = spark.read.parquet(store.batch_path(batch_id, "details"))
+    plan.details.write.parquet(f"{staged}details")
+    plan.transactions.write.parquet(f"{staged}transactions")
+    staged_tx = spark.read.parquet(f"{staged}transactions")
+    staged_det = spark.read.parquet(f"{staged}details")
     if quarantine:
         rejected = plan.files.where(F.col("reason").isNotNull()).select("FeedFile", "reason")
-        todo.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            store.batch_path(batch_id, "quarantine")
-        )
-    # The log is staged last: its presence marks the batch as fully planned.
-    _log_rows(plan.files, staged_tx, staged_det, batch_id).write.parquet(store.batch_path(batch_id, "log"))
+        todo.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS).write.parquet(f"{staged}quarantine")
+    # The log is staged last: its presence marks the attempt as fully planned.
+    _log_rows(plan.files, staged_tx, staged_det, attempt_id).write.parquet(f"{staged}log")
     if not replay:
         store.journal_mark(batch_id, "planned")
     if on_step:
         on_step("planned")
     _commit(store, batch_id, on_step, journal=not replay)
-    return spark.read.parquet(store.batch_path(batch_id, "log"))
+    return spark.read.parquet(f"{staged}log")
 
 
 def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> DataFrame:
@@ -518,7 +533,7 @@ def load_single_file(
     a batch id after a stop anywhere in between keeps the staged decision and
     completes the same writes, so nothing is lost or stored twice.
     """
-    decision_path = store.batch_path(batch_id, "log")
+    decision_path = store.batch_path(batch_id, "decision")
     # The file is parsed once and kept (spilling to disk if large) for the
     # decision and the writes; it is released at the end.
     lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -530,7 +545,7 @@ def load_single_file(
         # One row per file of the batch: small enough to hold on the driver.
         rows = single_file_decision(lines, store.transactions(), store.details(), batch_id).collect()
         decision = spark.createDataFrame(rows, store.TABLES["load_log"])
-        decision.write.mode("overwrite").parquet(decision_path)
+        decision.write.parquet(decision_path)
         if on_step:
             on_step("planned")
     status = {r["status"] for r in rows}

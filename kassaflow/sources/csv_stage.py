@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +39,25 @@ _READ_OPTIONS = {
 }
 
 
-def write_staged_csv(df: DataFrame, folder: str) -> None:
-    """Write a headed CSV folder, replacing what it held; nulls are empty
-    fields and values are never trimmed."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+def write_staged_csv(df: DataFrame, folder: str) -> str:
+    """Stage ``df`` as headed CSV in ``folder``, replacing what it held for readers.
+
+    Each write goes to a new ``run=<id>`` subfolder (ids sort by time) and the
+    readers below take the latest run, so a second write supersedes the first
+    without deleting anything. Nulls are empty fields; values are never trimmed.
+    """
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:6]}"
+    target = f"{folder.rstrip('/')}/run={run}"
+    df.write.options(**_WRITE_OPTIONS).csv(target)
+    return target
+
+
+def latest_run(spark: SparkSession, folder: str) -> str:
+    """Path of the latest staged run in ``folder``."""
+    # A file listing only: the binaryFile source reads no content unless asked.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    latest = files.agg(F.max(F.col("run").cast("string"))).first()[0]
+    return f"{folder.rstrip('/')}/run={latest}"
 
 
 def stage_normalized(transactions: DataFrame, details: DataFrame, tx_folder: str, details_folder: str) -> None:
@@ -49,8 +67,8 @@ def stage_normalized(transactions: DataFrame, details: DataFrame, tx_folder: str
 
 
 def read_staged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read a staged CSV folder with its declared column types."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    """Read the latest staged run of a CSV folder with its declared column types."""
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(latest_run(spark, folder))
 
 
 def read_staged_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +81,7 @@ def read_staged_inferred(spark: SparkSession, folder: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.timestampType", None)
     spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
     try:
-        df = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(folder)
+        df = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(latest_run(spark, folder))
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.timestampType")

@@ -54,6 +54,8 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def batch_path(self, batch_id: str, part: str) -> str:
+        """Path of ``part`` in a batch's folder (the folder itself, with a
+        trailing slash, when ``part`` is empty)."""
         return f"{self.root}/_batches/{batch_id}/{part}"
 
     def create_if_absent(self) -> None:

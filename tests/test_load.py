@@ -213,3 +213,14 @@ def test_set_based_load_equals_sequential_rules(spark, tmp_path, data_dir, folde
 
     assert norm_rows(pdf(store.transactions())) == norm_rows(final_tx[list(TRANSACTION_SCHEMA.names)])
     assert norm_rows(pdf(store.details())) == norm_rows(final_det[list(DETAIL_SCHEMA.names)])
+
+
+def test_landing_delay_counts_days_from_sale(spark, day_files):
+    from kassaflow.plans import audit
+
+    norm = normalize_feed(feed_frame(spark, day_files))
+    got = [tuple(r) for r in audit.landing_delay(norm.transactions, norm.verdicts).collect()]
+    # The first file lands on 03-05: two sales of 03-04 (1 day) and three of
+    # 03-06 (-1). The second lands on 03-08 with the same five (4 and 2 days)
+    # and the sale of 03-07 (1 day). Transaction 3 has no readable date.
+    assert got == [("till-1", -1, 3), ("till-1", 1, 3), ("till-1", 2, 3), ("till-1", 4, 2)]
