@@ -444,6 +444,27 @@ def run_load(
     return spark.read.parquet(f"{staged}log")
 
 
+def _stored_ids_of(stored_tx: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored transaction IDs that occur in ``lines``.
+
+    The stored table is the probe side of a semi join whose build side is the
+    file's distinct keys, so a small file never shuffles or broadcasts the
+    stored table; only the matching IDs (at most the file's keys) come back.
+    """
+    keys = lines.select("TransactionID").where(F.col("TransactionID").isNotNull()).distinct()
+    return stored_tx.select("TransactionID").join(keys, "TransactionID", "left_semi")
+
+
+def _stored_keys_of(stored_details: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored (TransactionDetailID, TransactionID) pairs whose detail key occurs in ``lines``."""
+    keys = (
+        lines.select(F.col("d_TransactionDetailID").alias("TransactionDetailID"))
+        .where(F.col("TransactionDetailID").isNotNull())
+        .distinct()
+    )
+    return stored_details.select("TransactionDetailID", "TransactionID").join(keys, "TransactionDetailID", "left_semi")
+
+
 def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> DataFrame:
     """The load log row of a feed holding one file, decided against the stored tables.
 
@@ -452,8 +473,10 @@ def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details:
     to the stored IDs and detail keys; two small aggregates (versions per new
     transaction, lines per detail key of new transactions) complete the checks.
     """
-    ids = stored_tx.select("TransactionID", F.lit(True).alias("_stored")).where(F.col("TransactionID").isNotNull())
-    keys = stored_details.select(F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st"))
+    ids = _stored_ids_of(stored_tx, lines).select("TransactionID", F.lit(True).alias("_stored"))
+    keys = _stored_keys_of(stored_details, lines).select(
+        F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st")
+    )
     joined = lines.join(ids, "TransactionID", "left").join(
         keys, F.col("d_TransactionDetailID") == F.col("_sd"), "left"
     )
@@ -550,16 +573,16 @@ def load_single_file(
             on_step("planned")
     status = {r["status"] for r in rows}
     if "loaded" in status:
-        stored_ids = store.transactions().select("TransactionID")
+        stored_ids = _stored_ids_of(store.transactions(), lines)
         det = (
             lines.select(*[F.col("d_" + c).alias(c) for c in DETAIL_COLUMNS])
             .join(stored_ids, "TransactionID", "left_anti")
-            .join(store.details().select("TransactionDetailID", "TransactionID"),
-                  ["TransactionDetailID", "TransactionID"], "left_anti")
+            .join(_stored_keys_of(store.details(), lines), ["TransactionDetailID", "TransactionID"], "left_anti")
         )
         store.append("details", det)
         if on_step:
             on_step("details_written")
+        stored_ids = _stored_ids_of(store.transactions(), lines)
         tx = lines.select(*TRANSACTION_COLUMNS).distinct().join(stored_ids, "TransactionID", "left_anti")
         store.append("transactions", tx)
         if on_step:
