@@ -183,7 +183,10 @@ def feed_quality_by_file(feed: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
     )
     non_empty_tokens = [t for t in NULL_TOKENS if t]
-    token_fields = sum(F.col(c).isin(non_empty_tokens).cast("int") for c in BUSINESS_COLUMNS)
+    # Each term is 0 or 1, never null: a null field would otherwise null the row's sum.
+    token_fields = sum(
+        F.coalesce(F.col(c).isin(non_empty_tokens), F.lit(False)).cast("int") for c in BUSINESS_COLUMNS
+    )
     f = null_tokens_to_null(feed)
     date = F.col("TransactionDate")
     unreadable = sum(
@@ -191,7 +194,7 @@ def feed_quality_by_file(feed: DataFrame) -> DataFrame:
         for c in NUMERIC_TEXT_COLUMNS
     )
     raw_counts = feed.groupBy("FeedFile").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(token_fields, F.lit(0))).alias("null_token_fields")
+        F.count(F.lit(1)).alias("rows"), F.sum(token_fields).alias("null_token_fields")
     )
     typed_counts = f.groupBy("FeedFile").agg(
         F.count(F.when(date.isNotNull() & has_surrounding_white_space(date), 1)).alias("padded_dates"),
