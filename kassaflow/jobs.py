@@ -9,9 +9,11 @@ the tables folder they read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kassaflow import catalog
 from kassaflow.plans import audit, load
+from kassaflow.schemas import DETAIL_FEED_COLUMNS, TRANSACTION_COLUMNS
 from kassaflow.session import work_path
 from kassaflow.sources import csv_stage
 from kassaflow.sources.tables import TableStore
@@ -268,3 +270,61 @@ def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from sale to landing per till folder, over accepted feed files."""
     n = _normalized(spark, tables_dir)
     return audit.landing_delay(n.transactions, n.verdicts)
+
+
+# Building blocks of the load and the reports -------------------------------------
+
+
+def project_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's five transaction columns per line (token-mapped text), with FeedFile."""
+    return feed_ops.null_tokens_to_null(_feed(spark, tables_dir)).select("FeedFile", *TRANSACTION_COLUMNS)
+
+
+def project_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's seven detail columns per line (token-mapped text), with the
+    second key copy renamed to the stored table's TransactionID."""
+    f = feed_ops.null_tokens_to_null(_feed(spark, tables_dir))
+    return f.select("FeedFile", *DETAIL_FEED_COLUMNS).withColumnRenamed("TransactionID_1", "TransactionID")
+
+
+def drop_null_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions that have a time of sale (the input of the calendar reports)."""
+    return _tx(spark, tables_dir).where("TransactionDate IS NOT NULL")
+
+
+def existing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored transaction IDs, read with a key-only scan (the load's anti-join side)."""
+    return _tx(spark, tables_dir).select("TransactionID")
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the stored tables if absent, keeping existing rows: a store seeded
+    from the stored tables is created again and read back in joined form."""
+    store = TableStore(spark, work_path(spark, "created"))
+    store.seed(_tx(spark, tables_dir), _details(spark, tables_dir))
+    store.create_if_absent()
+    return load.stored_joined(store.transactions(), store.details())
+
+
+def timestamp_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored transaction's calendar date of sale."""
+    return _tx(spark, tables_dir).select("TransactionID", F.to_date("TransactionDate").alias("day"))
+
+
+def date_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per day keyed by the day's midnight, as the daily chart's axis uses it."""
+    per_day = reports.transactions_per_day(_tx(spark, tables_dir))
+    return per_day.select(F.col("day").cast("timestamp_ntz").alias("day_start"), "transactions")
+
+
+EXISTING_KEYS_SQL = "SELECT TransactionID FROM loaded_transactions"
+
+DROP_NULL_DATES_SQL = "SELECT * FROM loaded_transactions WHERE TransactionDate IS NOT NULL"
+
+TIMESTAMP_TO_DATE_SQL = "SELECT TransactionID, CAST(TransactionDate AS DATE) AS day FROM loaded_transactions"
+
+STORED_TABLES_JOINED_SQL = """
+SELECT COALESCE(t.TransactionID, d.TransactionID) AS TransactionID, t.StoreID, t.CustomerID, t.TransactionDate,
+       t.TotalAmount, d.TransactionDetailID, d.ProductID, d.CampaignID, d.Quantity, d.TotalPrice, d.PriceAtPurchase
+FROM loaded_transactions t FULL OUTER JOIN loaded_details d ON t.TransactionID = d.TransactionID
+"""

@@ -123,6 +123,10 @@ ORACLES = {
     "strip_whitespace": STRIP_WHITESPACE_SQL,
     "check_id_match": CHECK_ID_MATCH_SQL,
     "validate_feed_files": VALIDATE_FEED_FILES_SQL,
+    "existing_keys": jobs.EXISTING_KEYS_SQL,
+    "drop_null_dates": jobs.DROP_NULL_DATES_SQL,
+    "timestamp_to_date": jobs.TIMESTAMP_TO_DATE_SQL,
+    "create_tables": jobs.STORED_TABLES_JOINED_SQL,
 }
 
 
