@@ -69,7 +69,7 @@ def cast_keys(feed: DataFrame) -> DataFrame:
     )
 
 
-def id_mismatch(tokened: DataFrame | None = None) -> Column:
+def id_mismatch() -> Column:
     """Row predicate (on token-mapped text): the two TransactionID copies are
     missing or differ as raw text. Two nulls also violate."""
     a, b = F.col("TransactionID"), F.col("TransactionID_1")
