@@ -465,8 +465,9 @@ def _stored_keys_of(stored_details: DataFrame, lines: DataFrame) -> DataFrame:
     return stored_details.select("TransactionDetailID", "TransactionID").join(keys, "TransactionDetailID", "left_semi")
 
 
-def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> DataFrame:
-    """The load log row of a feed holding one file, decided against the stored tables.
+def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> list:
+    """The load log rows (one per file) of a feed holding one file, decided
+    against the stored tables and collected.
 
     With one file nothing earlier in the batch can store a transaction, so a
     transaction is new exactly when it is not stored. Each line is joined once
@@ -525,7 +526,7 @@ def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details:
     new_tx = F.coalesce(F.col("_new_tx"), F.lit(0))
     status = F.when(reason.isNotNull(), "rejected").when(new_tx > 0, "loaded").otherwise("nothing_new")
     loaded = status == "loaded"
-    return d.select(
+    decided = d.select(
         "FeedFile",
         "LandedAt",
         F.lit(None).cast("bigint").alias("load_order"),
@@ -535,6 +536,10 @@ def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details:
         F.when(loaded, F.col("_new_det")).otherwise(0).cast("bigint").alias("new_details"),
         F.lit(batch_id).alias("batch_id"),
     )
+    try:
+        return decided.collect()
+    finally:
+        flagged.unpersist()
 
 
 def load_single_file(
@@ -560,13 +565,21 @@ def load_single_file(
     # The file is parsed once and kept (spilling to disk if large) for the
     # decision and the writes; it is released at the end.
     lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _apply_single_file(spark, feed, store, batch_id, lines, decision_path, on_step, quarantine)
+    finally:
+        lines.unpersist()
+
+
+def _apply_single_file(spark, feed, store, batch_id, lines, decision_path, on_step, quarantine) -> None:
+    """Decide (or reuse the staged decision) and perform the writes of ``load_single_file``."""
     replayed = path_exists(spark, decision_path)
     if replayed:
         decision = spark.read.parquet(decision_path)
         rows = decision.collect()
     else:
         # One row per file of the batch: small enough to hold on the driver.
-        rows = single_file_decision(lines, store.transactions(), store.details(), batch_id).collect()
+        rows = single_file_decision(lines, store.transactions(), store.details(), batch_id)
         decision = spark.createDataFrame(rows, store.TABLES["load_log"])
         decision.write.parquet(decision_path)
         if on_step:
@@ -595,7 +608,6 @@ def load_single_file(
     if replayed:
         decision = decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
     store.append("load_log", decision)
-    lines.unpersist()
 
 
 def stored_joined(store_tx: DataFrame, store_details: DataFrame) -> DataFrame:
