@@ -605,9 +605,9 @@ def _apply_single_file(spark, feed, store, batch_id, lines, decision_path, on_st
         done = store.read("quarantine").select("FeedFile").distinct()
         rows = feed.join(reasons, "FeedFile").join(done, "FeedFile", "left_anti").select(*QUARANTINE_COLUMNS)
         store.append("quarantine", rows)
-    if replayed:
-        decision = decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
-    store.append("load_log", decision)
+    # A file already logged (by a replay, or by a batch load that ran first)
+    # is not logged twice.
+    store.append("load_log", decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti"))
 
 
 def stored_joined(store_tx: DataFrame, store_details: DataFrame) -> DataFrame:
