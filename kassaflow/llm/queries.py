@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.language import fit_languages, identify_languages
+from kassaflow.llm.near_duplicates import near_duplicates
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs, model).withColumn("held_out", held_out)
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 five-word shingles."""
+    return near_duplicates(table(spark, tables_dir, "documents"), percent=85)
