@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kassaflow.llm.language import fit_languages, identify_languages
 from kassaflow.llm.near_duplicates import near_duplicates
+from kassaflow.llm.repeated_passages import repeated_passages
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 five-word shingles."""
     return near_duplicates(table(spark, tables_dir, "documents"), percent=85)
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document has too."""
+    return repeated_passages(table(spark, tables_dir, "documents"))
