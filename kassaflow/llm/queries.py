@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from kassaflow.llm.language import fit_languages, identify_languages
 from kassaflow.llm.near_duplicates import near_duplicates
+from kassaflow.llm.packing import pack
 from kassaflow.llm.repeated_passages import repeated_passages
 
+#: Characters of a training sequence.
+SEQUENCE_CHARS = 16_384
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -33,3 +37,18 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document has too."""
     return repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed into sequences of SEQUENCE_CHARS characters, copies of a text never together."""
+    return pack(packable(table(spark, tables_dir, "documents")), SEQUENCE_CHARS)
+
+
+def packable(docs: DataFrame) -> DataFrame:
+    """Documents measured in characters, equal texts forming a cluster."""
+    return docs.select(
+        "doc_id",
+        F.length("text").alias("length"),
+        "source",
+        F.when(F.length("text") > 0, F.xxhash64("text")).alias("cluster"),
+    )

@@ -18,9 +18,11 @@ of them gets a copy of the earliest suffix, so no task sees the whole group.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -33,6 +35,8 @@ PASSAGE_WORDS = 50
 ANCHOR_WORDS = 20
 RANGE_ROWS = 100_000
 SAMPLES_PER_RANGE = 32
+BLANKS = " \t\n\v\f\r"
+WORD = re.compile(f"[^{BLANKS}]+")
 
 _SUFFIX = "anchor bigint, after binary, before binary, id bigint, position bigint"
 
@@ -230,6 +234,33 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     return _merged(spans)
 
 
+def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``docs`` with the given passages cut out of ``text``; all columns and all other texts stay as they are.
+
+    ``passages`` has ``doc_id``, ``first_word`` and ``n_words`` and names no word twice.
+    A text that consists of such passages only becomes empty.
+    """
+    spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        out = []
+        for text, own in zip(texts, cuts):
+            if own is not None:
+                words = [m.span() for m in WORD.finditer(text)]
+                for span in reversed(own):
+                    last = span["first_word"] + span["n_words"] - 1
+                    text = text[: words[span["first_word"]][0]] + text[words[last][1] :].lstrip(BLANKS)
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    held = passages.groupBy(F.col("doc_id").alias("_id")).agg(spans.alias("_cuts"))
+    joined = docs.join(held, docs["doc_id"] == F.col("_id"), "left")
+    cut_text = cut(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts")
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut_text)
+    return joined.withColumn("text", text).select(docs.columns)
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Join the overlapping and touching spans of each document."""
     joined = F.aggregate(
