@@ -56,7 +56,7 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, p
     return out
 
 
-def pack(docs: DataFrame, capacity: int, per_source: int = 2) -> DataFrame:
+def pack(docs: DataFrame, capacity: int, per_source: int = 4) -> DataFrame:
     """Assign every document, cut where it is longer than a sequence, to a bin.
 
     ``docs`` has ``doc_id`` (bigint, unique), ``length`` (of the text, in

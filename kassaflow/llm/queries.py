@@ -12,6 +12,7 @@ from kassaflow.llm.language import fit_languages, identify_languages
 from kassaflow.llm.near_duplicates import near_duplicates
 from kassaflow.llm.packing import pack
 from kassaflow.llm.repeated_passages import repeated_passages
+from kassaflow.llm.sharding import shard_by_size
 
 #: Characters of a training sequence.
 SEQUENCE_CHARS = 16_384
@@ -52,3 +53,9 @@ def packable(docs: DataFrame) -> DataFrame:
         "source",
         F.when(F.length("text") > 0, F.xxhash64("text")).alias("cluster"),
     )
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes."""
+    shards = shard_by_size(table(spark, tables_dir, "documents"), 8)
+    return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
