@@ -5,11 +5,16 @@ Every function takes the session and a folder of Parquet tables.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassaflow.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from kassaflow.llm.language import fit_languages, identify_languages
 from kassaflow.llm.near_duplicates import near_duplicates
+from kassaflow.llm.near_embeddings import near_embeddings
 from kassaflow.llm.packing import pack
 from kassaflow.llm.repeated_passages import repeated_passages
 from kassaflow.llm.sharding import shard_by_size
@@ -59,3 +64,24 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     shards = shard_by_size(table(spark, tables_dir, "documents"), 8)
     return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of all documents and of the text that they decode to.
+
+    ``tokenizer_dir`` holds the rank file; the default is the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(table(spark, tables_dir, "documents"), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_embeddings(table(spark, tables_dir, "embeddings"), least_cosine=0.9)
