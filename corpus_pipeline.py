@@ -23,9 +23,10 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     These are documents without text or without any letter in it.
     """
     found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.select(F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
-    joined = docs.join(found, docs["doc_id"] == F.col("_id"))
-    return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
+    joined = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("doc_id"))
+    lang = F.coalesce("doc.lang", "lang_pred")
+    return joined.select(*(lang.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def fit_languages(labelled: DataFrame, seed: int = 7) -> LanguageModel:
                 sums[lang] = sums.get(lang, 0) + np.bincount(grams, minlength=BUCKETS)
         for lang, row in sums.items():
             used = np.flatnonzero(row)
-            yield pa.record_batch({"lang": [lang] * len(used), "gram": used, "n": row[used]})
+            yield pa.record_batch({"lang": pa.array([lang] * len(used), pa.string()), "gram": used, "n": row[used]})
 
     sample = labelled.sampleBy("lang", shares, seed)
     grams = sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -10,8 +10,9 @@ to exact:
    first ``length - required + 1`` values of each, rarest first, is common to
    both; only these are listed. Text of its own that no other document has
    thereby keeps a document out of the lists of common passages.
-3. A list has one lead for each step of set size, and its other members are
-   compared with the leads of about their size: a number of pairs that grows
+3. The documents of a list of up to SHORT_LIST are compared with each
+   other. A longer list has one lead for each step of set size, and its members
+   are compared with the leads of about their size: a number of pairs that grows
    with the list, not with its square. Members that resemble each other more
    than their lead also share rarer values and meet in the lists of those.
 4. The sketch of the union estimates the similarity of each pair and drops the
@@ -36,6 +37,8 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
 #: Standard deviations that an estimate from a sketch may lie below the truth.
 MARGIN = 5
+#: Documents of an inverted list that are all compared with each other, at most.
+SHORT_LIST = 32
 #: Ratio of set sizes from one size step to the next.
 STEP = 1.08
 
@@ -94,12 +97,13 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
         .select(
             "id",
             F.floor(F.log("n_shingles") / math.log(STEP)).alias("step"),
-            F.explode(F.slice("shared", F.lit(1), F.col("length").cast("int"))["value"]).alias("value"),
+            F.explode(F.slice("shared", F.lit(1), F.col("length").cast("int"))).alias("own"),
         )
+        .select("id", "step", "own.value", F.when(F.col("own.count") <= SHORT_LIST, F.col("id")).alias("alone"))
     )
     listed = stored(listed, "lists")
     leads = (
-        listed.groupBy("value", "step")
+        listed.groupBy("value", "step", "alone")
         .agg(F.min("id").alias("lead"))
         .groupBy("value")
         .agg(F.collect_list(F.struct("step", "lead")).alias("leads"))

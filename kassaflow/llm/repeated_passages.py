@@ -12,8 +12,9 @@ takes over, so the spans found from all suffixes of a passage together cover it
 whole.
 
 The sorted suffixes are cut into ranges of about RANGE_ROWS rows at sampled
-keys. A passage found in a large part of all documents spans many ranges; each
+keys. An anchor found in a large part of all documents fills many ranges; each
 of them gets a copy of the earliest suffix, so no task sees the whole group.
+Within such a group, matches across ranges are found with that suffix only.
 """
 
 from __future__ import annotations
@@ -174,6 +175,8 @@ def _ranged(suffixes: DataFrame) -> DataFrame:
         sample = suffixes.select(*key).sample(min(1.0, ranges * SAMPLES_PER_RANGE / count), seed=7)
         keys = sorted((r[0], bytes(r[1]), bytes(r[2]), r[3]) for r in sample.collect())
         bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
+        # Only an anchor that fills whole ranges is divided; the others keep their suffixes together.
+        bounds = [b if i and bounds[i - 1][0] == b[0] else (b[0], b"", b"", -1) for i, b in enumerate(bounds)]
 
     def place(batches):
         for batch in batches:
@@ -254,11 +257,11 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    held = passages.groupBy(F.col("doc_id").alias("_id")).agg(spans.alias("_cuts"))
-    joined = docs.join(held, docs["doc_id"] == F.col("_id"), "left")
-    cut_text = cut(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts")
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut_text)
-    return joined.withColumn("text", text).select(docs.columns)
+    held = passages.groupBy("doc_id").agg(spans.alias("cuts"))
+    joined = docs.select(F.struct("*").alias("doc")).join(held, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    whole = F.col("doc.text")
+    text = F.when(F.col("cuts").isNull(), whole).otherwise(cut(F.when(F.col("cuts").isNotNull(), whole), "cuts"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
