@@ -2,7 +2,8 @@
 
 Rules, applied to the files in (LandedAt, FeedFile) order as if one at a time:
 
-* a file rejected by the feed checks (``normalize``) changes nothing;
+* a file rejected by the feed checks (``normalize``), or whose lines name a
+  ``problem`` found when it was read, changes nothing;
 * a transaction of the file is new if its ID is not stored when the file's
   turn comes;
 * the file is also rejected if a new transaction has more than one typed
@@ -44,11 +45,11 @@ input adds nothing.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,21 +60,21 @@ from kassaflow.sources.tables import TableStore, path_exists
 
 TX_VALUE_COLUMNS = ["StoreID", "CustomerID", "TransactionDate", "TotalAmount"]
 DETAIL_VALUE_COLUMNS = ["ProductID", "CampaignID", "Quantity", "TotalPrice", "PriceAtPurchase"]
-MAX_ROUNDS = 10_000
 QUARANTINE_COLUMNS = ["FeedFile", "LandedAt"] + BUSINESS_COLUMNS + ["reason"]
 
 
 def typed_feed_lines(feed: DataFrame) -> DataFrame:
     """One typed row per feed line, with the row-level check flags.
 
-    Columns: FeedFile, LandedAt, _mismatch, _badkey, the five transaction
-    columns and, prefixed ``d_``, the seven detail columns. Parsing happens
-    once here; the load reads this materialised table from then on.
+    Columns: FeedFile, LandedAt, problem, _mismatch, _badkey, the five
+    transaction columns and, prefixed ``d_``, the seven detail columns. Parsing
+    happens once here; the load reads this materialised table from then on.
     """
     tokened = null_tokens_to_null(feed)
     return tokened.select(
         "FeedFile",
         "LandedAt",
+        (F.col("problem") if "problem" in feed.columns else F.lit(None).cast("string")).alias("problem"),
         id_mismatch().alias("_mismatch"),
         bad_key().alias("_badkey"),
         *[c.alias(n) for n, c in transaction_fields().items()],
@@ -94,8 +95,9 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
         F.min("LandedAt").alias("LandedAt"),
         F.max("_mismatch").alias("_m"),
         F.max("_badkey").alias("_b"),
+        F.max("problem").alias("_p"),
     )
-    reason = F.when(F.col("_m"), "id_mismatch").when(F.col("_b"), "bad_key")
+    reason = F.coalesce("_p", F.when(F.col("_m"), "id_mismatch").when(F.col("_b"), "bad_key"))
     return v.select(
         "FeedFile",
         "LandedAt",
@@ -110,16 +112,12 @@ def plan_load(
     lines: DataFrame,
     stored_tx: DataFrame,
     stored_details: DataFrame,
-    single_file: bool = False,
     work_dir: str | None = None,
 ) -> LoadPlan:
     """Decide every file's outcome and the rows to append, against the stored tables.
 
     ``lines`` is ``typed_feed_lines`` of the files to load (materialised by the
     caller). Nothing is written here except checkpoints of small tables.
-    With ``single_file`` (the lines hold one file, as in a micro-batch of the
-    landing stream) no file depends on another, every transaction not stored
-    is new, and the outcome is decided directly without rounds.
     """
 
     counter = [0]
@@ -127,8 +125,6 @@ def plan_load(
     def cut(df: DataFrame) -> DataFrame:
         """Materialise an intermediate table: as Parquet under ``work_dir`` (a
         shared folder of this batch) when given, else as a reliable checkpoint."""
-        if single_file:
-            return df
         if work_dir is None:
             return df.checkpoint()
         counter[0] += 1
@@ -195,23 +191,13 @@ def plan_load(
         "FeedFile", "TransactionDetailID", "TransactionID"
     ))
 
-    if single_file:
-        static = ftpn.where(F.col("conflict") | F.col("d0clash")).groupBy("FeedFile").agg(
-            F.max("conflict").alias("conflict")
-        )
-        repeats = drr.groupBy("FeedFile", "TransactionDetailID").count().where(F.col("count") > 1).select(
-            "FeedFile", F.lit(False).alias("conflict")
-        )
-        rejected = static.unionByName(repeats).groupBy("FeedFile").agg(F.max("conflict").alias("conflict"))
-        return _finish(files, accepted, rejected, ftpn, tx, dr, rounds=1)
-
     # Dependent transactions: carried by several files, or sharing a detail key
     # with another transaction.
     multi = ftpn.groupBy("TransactionID").count().where(F.col("count") > 1).select("TransactionID")
     shared_keys = (
         dr.groupBy("TransactionDetailID")
-        .agg(F.countDistinct("TransactionID").alias("_t"))
-        .where(F.col("_t") > 1)
+        .agg(F.min("TransactionID").alias("_low"), F.max("TransactionID").alias("_high"))
+        .where("_low < _high")
         .select("TransactionDetailID")
     )
     dx = (
@@ -260,12 +246,26 @@ def plan_load(
         mine = dx.join(newflag, ["FeedFile", "TransactionID"]).where("new").select(
             "FeedFile", "ok", "TransactionDetailID", F.col("TransactionID").alias("_t")
         )
-        theirs = dx.join(first, "TransactionID").where(F.col("ok") == F.col("first_ok")).select(
-            F.col("ok").alias("_g"), "TransactionDetailID", "TransactionID"
+        # Of each key, the first file that stores it and the first that stores it
+        # under another transaction; one of the two decides every clash.
+        theirs = (
+            dx.join(first, "TransactionID")
+            .where(F.col("ok") == F.col("first_ok"))
+            .groupBy("TransactionDetailID", "TransactionID")
+            .agg(F.min("ok").alias("_g"))
+        )
+        earliest = theirs.groupBy("TransactionDetailID").agg(F.min(F.struct("_g", "TransactionID")).alias("_e"))
+        another = (
+            theirs.join(earliest, "TransactionDetailID")
+            .where(F.col("TransactionID") != F.col("_e.TransactionID"))
+            .groupBy("TransactionDetailID")
+            .agg(F.min("_g").alias("_a"))
         )
+        stored_before = F.when(F.col("_e.TransactionID") != F.col("_t"), F.col("_e._g")).otherwise(F.col("_a"))
         i3 = (
-            mine.join(theirs, "TransactionDetailID")
-            .where((F.col("TransactionID") != F.col("_t")) & (F.col("_g") < F.col("ok")))
+            mine.join(earliest, "TransactionDetailID")
+            .join(another, "TransactionDetailID", "left")
+            .where(stored_before < F.col("ok"))
             .select("FeedFile", F.lit(False).alias("conflict"))
         )
         return (
@@ -288,7 +288,7 @@ def plan_load(
             .count()
         )
         rejected = nxt
-        if changed == 0 or rounds >= MAX_ROUNDS:
+        if changed == 0:
             break
 
     return _finish(files, accepted, rejected, ftpn, tx, dr, rounds)
@@ -350,7 +350,7 @@ def _staged_attempt(store: TableStore, batch_id: str) -> str | None:
     return store.batch_path(rows[0]["batch_id"], "") if rows else None
 
 
-def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None, journal: bool = True) -> None:
+def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None) -> None:
     """Append a staged batch: details, then transactions, then quarantined rows
     and log rows, each minus what is already stored, so repeating it is safe."""
     spark = store.spark
@@ -375,239 +375,84 @@ def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | N
         store.append("quarantine", staged_q.join(done, "FeedFile", "left_anti"))
     log = staged_log.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
     store.append("load_log", log)
-    if journal:
-        store.journal_mark(batch_id, "committed")
+    store.journal_mark(batch_id, "committed")
 
 
-def run_load(
-    spark: SparkSession,
-    feed: DataFrame,
-    store: TableStore,
-    on_step: Callable[[str], None] | None = None,
-    quarantine: bool = False,
-    batch_id: str | None = None,
-    single_file: bool = False,
-) -> DataFrame:
-    """Load every feed file not yet in the store's load log; returns this run's log rows.
+def finish_pending(store: TableStore, on_step: Callable[[str], None] | None = None) -> None:
+    """Commit every batch that an earlier run staged and did not finish."""
+    for pending in store.unfinished_batches():
+        _commit(store, pending, on_step)
 
-    ``feed`` has the feed_rows layout (FeedFile, LandedAt and twelve raw text
-    columns). ``on_step`` is called with the name of each completed write.
-    With ``quarantine``, the raw rows of every rejected file are set aside in
-    the store's ``quarantine`` table with the reason.
-
-    A caller that replays batches by a stable ``batch_id`` (a stream's epoch)
-    passes it: a batch already staged under that id is committed as staged
-    rather than planned again. Without it, the run first finishes any batch an
-    earlier run staged but did not commit, then plans the files not yet logged.
-    ``single_file`` tells the planner the feed holds one file.
-    """
-    replay = batch_id is not None
-    if not replay:
-        store.create_if_absent()
-        for pending in store.unfinished_batches():
-            _commit(store, pending, on_step)
-        logged = store.load_log().select("FeedFile")
-        todo = feed.join(logged, "FeedFile", "left_anti")
-        batch_id = store.new_batch_id()
-    else:
-        attempt = _staged_attempt(store, batch_id)
-        if attempt is not None:
-            _commit(store, batch_id, on_step, journal=False)
-            return spark.read.parquet(f"{attempt}log")
-        todo = feed
 
-    # Everything this attempt writes goes below a folder of its own.
-    attempt_id = f"{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+def stage_load(feed: DataFrame, store: TableStore, attempt_id: str, quarantine: bool, by_file: bool = False) -> str | None:
+    """Decide the files of ``feed`` and write what they add below the batch folder ``attempt_id``.
+
+    Returns the folder, with the tables ``details``, ``transactions``, ``log``
+    and, if asked for, ``quarantine``; None if the feed has no rows. With
+    ``by_file``, all but the log have a subfolder for each file, named as
+    ``file_folder`` does.
+    """
+    spark = store.spark
     staged = store.batch_path(attempt_id, "")
-    typed_feed_lines(todo).write.parquet(f"{staged}typed")
+    typed_feed_lines(feed).write.parquet(f"{staged}typed")
     lines = spark.read.parquet(f"{staged}typed")
-    if not single_file and lines.isEmpty():
-        return spark.createDataFrame([], store.TABLES["load_log"])
+    if lines.isEmpty():
+        return None
+    plan = plan_load(spark, lines, store.transactions(), store.details(), work_dir=f"{staged}work")
 
-    plan = plan_load(
-        spark, lines, store.transactions(), store.details(), single_file=single_file, work_dir=f"{staged}work"
-    )
-    plan.details.write.parquet(f"{staged}details")
-    plan.transactions.write.parquet(f"{staged}transactions")
-    staged_tx = spark.read.parquet(f"{staged}transactions")
-    staged_det = spark.read.parquet(f"{staged}details")
+    def write(df: DataFrame, name: str) -> None:
+        if by_file:
+            df.withColumn("file", F.md5("FeedFile")).repartition("file").write.partitionBy("file").parquet(f"{staged}{name}")
+        else:
+            df.write.parquet(f"{staged}{name}")
+
+    write(plan.details, "details")
+    write(plan.transactions, "transactions")
     if quarantine:
         rejected = plan.files.where(F.col("reason").isNotNull()).select("FeedFile", "reason")
-        todo.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS).write.parquet(f"{staged}quarantine")
+        write(feed.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS), "quarantine")
+    staged_tx, staged_det = (spark.read.parquet(f"{staged}{name}") for name in ("transactions", "details"))
     # The log is staged last: its presence marks the attempt as fully planned.
     _log_rows(plan.files, staged_tx, staged_det, attempt_id).write.parquet(f"{staged}log")
-    if not replay:
-        store.journal_mark(batch_id, "planned")
-    if on_step:
-        on_step("planned")
-    _commit(store, batch_id, on_step, journal=not replay)
-    return spark.read.parquet(f"{staged}log")
-
-
-def _stored_ids_of(stored_tx: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored transaction IDs that occur in ``lines``.
+    return staged
 
-    The stored table is the probe side of a semi join whose build side is the
-    file's distinct keys, so a small file never shuffles or broadcasts the
-    stored table; only the matching IDs (at most the file's keys) come back.
-    """
-    keys = lines.select("TransactionID").where(F.col("TransactionID").isNotNull()).distinct()
-    return stored_tx.select("TransactionID").join(keys, "TransactionID", "left_semi")
-
-
-def _stored_keys_of(stored_details: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored (TransactionDetailID, TransactionID) pairs whose detail key occurs in ``lines``."""
-    keys = (
-        lines.select(F.col("d_TransactionDetailID").alias("TransactionDetailID"))
-        .where(F.col("TransactionDetailID").isNotNull())
-        .distinct()
-    )
-    return stored_details.select("TransactionDetailID", "TransactionID").join(keys, "TransactionDetailID", "left_semi")
 
+def file_folder(staged: str, name: str, feed_file: str) -> str:
+    """Where ``stage_load`` put a file's part of a table when asked to write by file."""
+    return f"{staged}{name}/file={hashlib.md5(feed_file.encode()).hexdigest()}"
 
-def single_file_decision(lines: DataFrame, stored_tx: DataFrame, stored_details: DataFrame, batch_id: str) -> list:
-    """The load log rows (one per file) of a feed holding one file, decided
-    against the stored tables and collected.
 
-    With one file nothing earlier in the batch can store a transaction, so a
-    transaction is new exactly when it is not stored. Each line is joined once
-    to the stored IDs and detail keys; two small aggregates (versions per new
-    transaction, lines per detail key of new transactions) complete the checks.
-    """
-    ids = _stored_ids_of(stored_tx, lines).select("TransactionID", F.lit(True).alias("_stored"))
-    keys = _stored_keys_of(stored_details, lines).select(
-        F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st")
-    )
-    joined = lines.join(ids, "TransactionID", "left").join(
-        keys, F.col("d_TransactionDetailID") == F.col("_sd"), "left"
-    )
-    new = ~F.coalesce(F.col("_stored"), F.lit(False))
-    same = F.coalesce(F.col("_st") == F.col("d_TransactionID"), F.lit(False))
-    flagged = joined.select(
-        "FeedFile",
-        "LandedAt",
-        "_mismatch",
-        "_badkey",
-        "TransactionID",
-        "d_TransactionDetailID",
-        new.alias("_new"),
-        (new & F.col("_sd").isNotNull() & same).alias("_leftover"),
-        (new & F.col("_sd").isNotNull() & ~same).alias("_clash"),
-        F.struct(*TX_VALUE_COLUMNS).alias("_version"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    per_tx = (
-        flagged.where("_new")
-        .groupBy("FeedFile", "TransactionID")
-        .agg(F.count_distinct("_version").alias("_versions"))
-        .groupBy("FeedFile")
-        .agg(F.count(F.lit(1)).alias("_new_tx"), F.max(F.col("_versions") > 1).alias("_conflict"))
-    )
-    per_key = (
-        flagged.where("_new")
-        .groupBy("FeedFile", "d_TransactionDetailID")
-        .count()
-        .groupBy("FeedFile")
-        .agg(F.max(F.col("count") > 1).alias("_repeat"))
-    )
-    per_file = flagged.groupBy("FeedFile").agg(
-        F.min("LandedAt").alias("LandedAt"),
-        F.max("_mismatch").alias("_m"),
-        F.max("_badkey").alias("_b"),
-        F.max("_clash").alias("_c"),
-        F.count(F.when(F.col("_new") & ~F.col("_leftover"), 1)).alias("_new_det"),
-    )
-    d = per_file.join(per_tx, "FeedFile", "left").join(per_key, "FeedFile", "left")
-    reason = (
-        F.when(F.col("_m"), "id_mismatch")
-        .when(F.col("_b"), "bad_key")
-        .when(F.coalesce("_conflict", F.lit(False)), "conflicting_version")
-        .when(F.col("_c") | F.coalesce("_repeat", F.lit(False)), "detail_key")
-    )
-    new_tx = F.coalesce(F.col("_new_tx"), F.lit(0))
-    status = F.when(reason.isNotNull(), "rejected").when(new_tx > 0, "loaded").otherwise("nothing_new")
-    loaded = status == "loaded"
-    decided = d.select(
-        "FeedFile",
-        "LandedAt",
-        F.lit(None).cast("bigint").alias("load_order"),
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(loaded, new_tx).otherwise(0).cast("bigint").alias("new_transactions"),
-        F.when(loaded, F.col("_new_det")).otherwise(0).cast("bigint").alias("new_details"),
-        F.lit(batch_id).alias("batch_id"),
-    )
-    try:
-        return decided.collect()
-    finally:
-        flagged.unpersist()
-
-
-def load_single_file(
+def run_load(
     spark: SparkSession,
     feed: DataFrame,
     store: TableStore,
-    batch_id: str,
     on_step: Callable[[str], None] | None = None,
-    quarantine: bool = True,
-) -> None:
-    """Apply the load rules to a feed holding one file (a stream micro-batch).
-
-    The file's decision (its load log row: status, reason and counts) is staged
-    first under ``batch_id``; it is made against the stored tables before any
-    write. The writes that follow are stated relative to the current stored
-    tables, in this order: the file's detail lines of transactions not yet
-    stored (minus lines already stored under the same transaction), then the
-    transactions not yet stored, then quarantined rows and the log row. Replaying
-    a batch id after a stop anywhere in between keeps the staged decision and
-    completes the same writes, so nothing is lost or stored twice.
+    quarantine: bool = False,
+) -> DataFrame:
+    """Load every feed file not yet in the store's load log; returns this run's log rows.
+
+    ``feed`` has the feed_rows layout (FeedFile, LandedAt and twelve raw text
+    columns), and optionally ``problem``, the reason to reject a file that could
+    not be read properly. ``on_step`` is called with the name of each completed
+    write. With ``quarantine``, the raw rows of every rejected file are set
+    aside in the store's ``quarantine`` table with the reason.
+
+    The run first finishes any batch an earlier run staged but did not commit,
+    then plans the files not yet logged.
     """
-    decision_path = store.batch_path(batch_id, "decision")
-    # The file is parsed once and kept (spilling to disk if large) for the
-    # decision and the writes; it is released at the end.
-    lines = typed_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _apply_single_file(spark, feed, store, batch_id, lines, decision_path, on_step, quarantine)
-    finally:
-        lines.unpersist()
-
-
-def _apply_single_file(spark, feed, store, batch_id, lines, decision_path, on_step, quarantine) -> None:
-    """Decide (or reuse the staged decision) and perform the writes of ``load_single_file``."""
-    replayed = path_exists(spark, decision_path)
-    if replayed:
-        decision = spark.read.parquet(decision_path)
-        rows = decision.collect()
-    else:
-        # One row per file of the batch: small enough to hold on the driver.
-        rows = single_file_decision(lines, store.transactions(), store.details(), batch_id)
-        decision = spark.createDataFrame(rows, store.TABLES["load_log"])
-        decision.write.parquet(decision_path)
-        if on_step:
-            on_step("planned")
-    status = {r["status"] for r in rows}
-    if "loaded" in status:
-        stored_ids = _stored_ids_of(store.transactions(), lines)
-        det = (
-            lines.select(*[F.col("d_" + c).alias(c) for c in DETAIL_COLUMNS])
-            .join(stored_ids, "TransactionID", "left_anti")
-            .join(_stored_keys_of(store.details(), lines), ["TransactionDetailID", "TransactionID"], "left_anti")
-        )
-        store.append("details", det)
-        if on_step:
-            on_step("details_written")
-        stored_ids = _stored_ids_of(store.transactions(), lines)
-        tx = lines.select(*TRANSACTION_COLUMNS).distinct().join(stored_ids, "TransactionID", "left_anti")
-        store.append("transactions", tx)
-        if on_step:
-            on_step("transactions_written")
-    if "rejected" in status and quarantine:
-        reasons = decision.where(F.col("status") == "rejected").select("FeedFile", "reason")
-        done = store.read("quarantine").select("FeedFile").distinct()
-        rows = feed.join(reasons, "FeedFile").join(done, "FeedFile", "left_anti").select(*QUARANTINE_COLUMNS)
-        store.append("quarantine", rows)
-    # A file already logged (by a replay, or by a batch load that ran first)
-    # is not logged twice.
-    store.append("load_log", decision.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti"))
+    store.create_if_absent()
+    finish_pending(store, on_step)
+    todo = feed.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
+    batch_id = store.new_batch_id()
+    # Everything this attempt writes goes below a folder of its own.
+    staged = stage_load(todo, store, f"{batch_id}/attempt-{uuid.uuid4().hex[:12]}", quarantine)
+    if staged is None:
+        return spark.createDataFrame([], store.TABLES["load_log"])
+    store.journal_mark(batch_id, "planned")
+    if on_step:
+        on_step("planned")
+    _commit(store, batch_id, on_step)
+    return spark.read.parquet(f"{staged}log")
 
 
 def stored_joined(store_tx: DataFrame, store_details: DataFrame) -> DataFrame:
