@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STORED_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def format_timestamp(c: Column) -> Column:
-    """Whole-second text form 'yyyy-MM-dd HH:mm:ss' (four-digit year); null stays null."""
-    return F.date_format(c, STORED_TIMESTAMP_FORMAT)
+    """Whole-second text form 'yyyy-MM-dd HH:mm:ss' (four-digit year); null stays null.
+
+    A time without zone is written as it stands, whatever the session's zone.
+    """
+    return F.substring(c.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
 def format_percent(share: Column) -> Column:

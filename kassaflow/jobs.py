@@ -179,23 +179,16 @@ def normalize_feed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The incremental load ---------------------------------------------------------
 
-_LOADS: dict[tuple[str, str], str] = {}
-
 
 def loaded_store(spark: SparkSession, tables_dir: str) -> TableStore:
     """A store holding the result of loading ``feed_rows`` onto the stored tables.
 
     The stored tables are copied into a fresh store under the checkpoint
     folder and the load runs there, so the source folder is never modified.
-    The result is reused by the load's audit views within one application.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key in _LOADS:
-        return TableStore(spark, _LOADS[key])
     store = TableStore(spark, work_path(spark, "store"))
     store.seed(_tx(spark, tables_dir), _details(spark, tables_dir))
     load.run_load(spark, _feed(spark, tables_dir), store)
-    _LOADS[key] = store.root
     return store
 
 

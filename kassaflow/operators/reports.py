@@ -16,11 +16,27 @@ from kassaflow.functions import format_percent, format_timestamp
 from kassaflow.schemas import TRANSACTION_COLUMNS
 
 MONEY = "decimal(18,2)"
+LARGE_AMOUNT = 1e15
+
+
+def exact_part(c: Column) -> Column:
+    """The amounts that MONEY can hold, as two-decimal values."""
+    return F.when(F.abs(c) < LARGE_AMOUNT, c).cast(MONEY)
+
+
+def large_part(c: Column) -> Column:
+    """The others, which as doubles have no decimals."""
+    return F.when(F.abs(c) >= LARGE_AMOUNT, c)
+
+
+def money_value(exact_sum: Column, large_sum: Column) -> Column:
+    """A total as a double from the sums of both parts; 0.0 when both are null."""
+    return F.coalesce(exact_sum.cast("double"), F.lit(0.0)) + F.coalesce(large_sum, F.lit(0.0))
 
 
 def money_total(c: Column) -> Column:
     """Exact sum of two-decimal amounts as a double; 0.0 when every value is null."""
-    return F.coalesce(F.sum(c.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    return money_value(F.sum(exact_part(c)), F.sum(large_part(c)))
 
 
 def _store_totals(transactions: DataFrame) -> DataFrame:
@@ -86,12 +102,15 @@ def sales_by_store_name(transactions: DataFrame, stores: DataFrame) -> DataFrame
     are first reduced to one exact total per StoreID (null included), so the
     join and the name aggregate see one row per store instead of every sale.
     """
-    per_id = transactions.groupBy("StoreID").agg(F.sum(F.col("TotalAmount").cast(MONEY)).alias("_total"))
+    amount = F.col("TotalAmount")
+    per_id = transactions.groupBy("StoreID").agg(
+        F.sum(exact_part(amount)).alias("_exact"), F.sum(large_part(amount)).alias("_large")
+    )
     s = stores.where(F.col("StoreName").isNotNull()).select(F.col("StoreID").alias("_sid"), "StoreName")
     joined = per_id.join(s, per_id["StoreID"].eqNullSafe(s["_sid"]), "inner")
     return (
         joined.groupBy("StoreName")
-        .agg(F.coalesce(F.sum("_total"), F.lit(0).cast(MONEY)).cast("double").alias("TotalAmount"))
+        .agg(money_value(F.sum("_exact"), F.sum("_large")).alias("TotalAmount"))
         .orderBy("StoreName")
     )
 
@@ -109,7 +128,7 @@ def mean_store_total_by_name(transactions: DataFrame, stores: DataFrame) -> Data
     rows = sales_by_store(transactions, stores).where(F.col("StoreName").isNotNull())
     return (
         rows.groupBy("StoreName")
-        .agg(F.avg(F.col("TotalAmount").cast(MONEY)).cast("double").alias("TotalAmount"))
+        .agg((money_total(F.col("TotalAmount")) / F.count("TotalAmount")).alias("TotalAmount"))
         .orderBy("StoreName")
     )
 
@@ -133,7 +152,8 @@ def store_sales_share(transactions: DataFrame, stores: DataFrame) -> DataFrame:
     the transactions. A zero grand total gives null shares.
     """
     by_name = sales_by_store_name(transactions, stores)
-    grand = F.sum(F.col("TotalAmount").cast(MONEY)).over(Window.partitionBy()).cast("double")
+    names, amount = Window.partitionBy(), F.col("TotalAmount")
+    grand = money_value(F.sum(exact_part(amount)).over(names), F.sum(large_part(amount)).over(names))
     share = F.when(grand != 0, F.try_divide(F.col("TotalAmount") * 100, grand))
     return (
         by_name.withColumn("share", share)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassaflow.operators.reports import MONEY
-
+#: Wide enough for any amount a feed can hold in practice.
+MONEY = "decimal(38,2)"
 QUARTILES = (0.25, 0.5, 0.75)
 SELECTION_BUCKETS = 1024
 

@@ -411,7 +411,10 @@ def stage_load(feed: DataFrame, store: TableStore, attempt_id: str, quarantine:
     if quarantine:
         rejected = plan.files.where(F.col("reason").isNotNull()).select("FeedFile", "reason")
         write(feed.join(rejected, "FeedFile").select(*QUARANTINE_COLUMNS), "quarantine")
-    staged_tx, staged_det = (spark.read.parquet(f"{staged}{name}") for name in ("transactions", "details"))
+    # A table without rows, written by file, has no file to take the columns from.
+    staged_tx, staged_det = (
+        spark.read.schema("FeedFile string").parquet(f"{staged}{name}") for name in ("transactions", "details")
+    )
     # The log is staged last: its presence marks the attempt as fully planned.
     _log_rows(plan.files, staged_tx, staged_det, attempt_id).write.parquet(f"{staged}log")
     return staged

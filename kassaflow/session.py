@@ -30,7 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is only read here.
-    When it is unset (a local test session) a private temporary folder is set.
+    When it is unset, a local session gets a private temporary folder; on a
+    cluster, whose machines would each have their own, that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -39,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="kassaflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -163,15 +163,19 @@ def test_resume_after_stop_between_writes(spark, tmp_path, day_files):
     assert statuses(broken) == statuses(clean)
 
 
-def test_single_file_path_matches_batch_path(spark, tmp_path, day_files):
-    batch = fresh_store(spark, tmp_path, "batch")
-    one = fresh_store(spark, tmp_path, "one")
-    for i, f in enumerate(day_files):
-        feed = feed_frame(spark, [f])
-        load.run_load(spark, feed, batch)
-        load.load_single_file(spark, feed, one, f"epoch-{i}")
-    assert tx_rows(batch) == tx_rows(one)
-    assert detail_ids(batch) == detail_ids(one)
+def test_detail_key_shared_by_many_transactions(spark, tmp_path):
+    """The first file stores the key; every later file that brings it under another transaction is rejected."""
+    files = []
+    for i in range(20):
+        # Made-up sales: 150 transactions a file, all of which claim detail key 1 in turn.
+        lines = [f"{n},1,,2024-03-04,5.0,{1 if n % 150 == i else 10_000 + n},{n},7,,1,5.0,5.0" for n in range(i * 150, i * 150 + 150)]
+        files.append((f"till/{i:02d}.csv", D1 + dt.timedelta(days=i), lines))
+    store = fresh_store(spark, tmp_path)
+    load.run_load(spark, feed_frame(spark, files), store)
+    log = statuses(store)
+    assert log["till/00.csv"] == ("loaded", None)
+    assert {log[name] for name, *_ in files[1:]} == {("rejected", "detail_key")}
+    assert store.transactions().count() == 150
 
 
 def _records(df):

@@ -3,8 +3,10 @@ import datetime as dt
 import duckdb
 import pytest
 from feed_fixtures import DAY1, DAY2_EXTRA, feed_frame
+from pyspark.sql import functions as F
 
 from kassaflow import catalog, jobs
+from kassaflow.functions import format_timestamp
 from kassaflow.operators import reports, stats, stored_checks
 from kassaflow.operators.feed import CHECK_ID_MATCH_SQL, NULL_TOKENS_TO_NULL_SQL, STRIP_WHITESPACE_SQL
 from kassaflow.operators.feed import VALIDATE_FEED_FILES_SQL
@@ -150,3 +152,23 @@ def test_matches_duckdb(spark, data_dir, folder, name):
     want = sorted((tuple(_norm(x) for x in r) for r in con.sql(ORACLES[name]).fetchall()), key=repr)
     got = sorted((tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, tables).collect()), key=repr)
     assert got == want
+
+
+def test_formatted_time_does_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")  # 02:30 does not exist there on this day
+        rows = spark.sql("SELECT timestamp_ntz'2024-03-31 02:30:00.25' AS t")
+        assert rows.select(format_timestamp(F.col("t"))).first()[0] == "2024-03-31 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_mean_is_not_rounded_and_large_amounts_are_summed(spark):
+    sales = spark.sql(
+        "SELECT * FROM VALUES (1L, 100.0D), (2L, 0.0D), (3L, 0.0D), (4L, 3e16D), (4L, 0.5D) AS t(StoreID, TotalAmount)"
+    )
+    names = spark.sql("SELECT * FROM VALUES (1L, 'a'), (2L, 'a'), (3L, 'a'), (4L, 'b') AS s(StoreID, StoreName)")
+    means = {r["StoreName"]: r["TotalAmount"] for r in reports.mean_store_total_by_name(sales, names).collect()}
+    assert means == {"a": 100.0 / 3, "b": 3e16}
+    assert {r["StoreID"]: r["TotalAmount"] for r in reports.sales_by_store_id(sales).collect()}[4] == 3e16
