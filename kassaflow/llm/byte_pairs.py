@@ -16,8 +16,8 @@ however long it is.
 from __future__ import annotations
 
 import base64
+from array import array
 from heapq import heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,11 +29,13 @@ from kassaflow.llm.words import text_slices
 
 #: How the rank files that this module is made for split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_BITS = 256
-BITS = [1 << i for i in range(WORD_BITS)]
+#: Ranks that one word of the lower bitmap marks, as a power of two.
+WORD_SHIFT = 8
+WORD_MASK = (1 << WORD_SHIFT) - 1
+BITS = [1 << i for i in range(1 << WORD_SHIFT)]
 #: Pre-tokens of up to this many characters are remembered, and so many of them at a time.
 REMEMBERED_CHARS = 32
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -52,68 +54,71 @@ def merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     after, before = list(range(1, size + 2)), list(range(-1, size))
     pair = [rank_of(token[i : i + 2]) for i in range(size - 1)] + [None, None]
     buckets: dict[int, list[int]] = {}
-    marked = [0] * (len(ranks) // WORD_BITS + 1)
+    marked: dict[int, int] = {}
     words = 0
-
-    def wait(rank: int, left: int) -> int:
-        """Put a pair into the bucket of its rank; returns the mark of the rank's word."""
-        if rank in buckets:
-            heappush(buckets[rank], left)
-        else:
+    new = enumerate(pair)
+    while True:
+        for left, rank in new:
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], left)
+                continue
             buckets[rank] = [left]
-            marked[rank // WORD_BITS] |= BITS[rank % WORD_BITS]
-        return 1 << rank // WORD_BITS
-
-    for left, rank in enumerate(pair):
-        if rank is not None:
-            words |= wait(rank, left)
-    while words:
-        word = (words & -words).bit_length() - 1
-        lowest = marked[word] & -marked[word]
-        rank = word * WORD_BITS + lowest.bit_length() - 1
-        left = heappop(buckets[rank])
-        if not buckets[rank]:
-            del buckets[rank]
-            marked[word] ^= lowest
-            if not marked[word]:
-                words ^= 1 << word
-        if pair[left] != rank:
-            continue
-        middle = after[left]
+            word = rank >> WORD_SHIFT
+            if word in marked:
+                marked[word] |= BITS[rank & WORD_MASK]
+            else:
+                marked[word] = BITS[rank & WORD_MASK]
+                words |= 1 << word
+        while words:
+            word = (words & -words).bit_length() - 1
+            bits = marked[word]
+            rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
+            left = heappop(buckets[rank])
+            if not buckets[rank]:
+                del buckets[rank]
+                marked[word] = bits = bits & (bits - 1)
+                if not bits:
+                    del marked[word]
+                    words &= words - 1
+            if pair[left] == rank:
+                break
+        else:
+            break
+        middle, earlier = after[left], before[left]
         end = after[left] = after[middle]
         before[end] = left
         pair[middle] = None
-        pair[left] = rank = rank_of(token[left : after[end]]) if end < size else None
-        if rank is not None:
-            words |= wait(rank, left)
+        pair[left] = rank_of(token[left : after[end]]) if end < size else None
+        new = [(left, pair[left])]
         if left:
-            left = before[left]
-            pair[left] = rank = rank_of(token[left:end])
-            if rank is not None:
-                words |= wait(rank, left)
-    starts = [0]
-    while after[starts[-1]] < size:
-        starts.append(after[starts[-1]])
-    return tuple(ranks[token[i : after[i]]] for i in starts)
+            pair[earlier] = rank_of(token[earlier:end])
+            new.append((earlier, pair[earlier]))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[token[start : after[start]]])
+        start = after[start]
+    return tuple(ids)
 
 
 class Encoder(dict):
-    """Ids by pre-token, merged when first asked for."""
+    """Ids by pre-token, as the bytes of 32-bit integers, merged when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         super().__init__()
         self.ranks, self.split = ranks, regex.compile(pattern).findall
 
-    def __missing__(self, token: str) -> tuple[int, ...]:
-        ids = merge(token.encode(), self.ranks)
+    def __missing__(self, token: str) -> bytes:
+        ids = array("i", merge(token.encode(), self.ranks)).tobytes()
         if len(token) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[token] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -127,7 +132,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     def encode(batches):
         encoder = Encoder(ranks, pattern)
         for batch in text_slices(batches):
-            ids = [np.array(encoder.encode(text), np.int32) for text in batch.column("text").to_pylist()]
+            ids = [encoder.encode(text) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": lists})
@@ -145,7 +150,8 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches):
         pieces = {rank: token for token, rank in ranks.items()}
         for batch in batches:
-            texts = (None if ids is None else b"".join(map(pieces.__getitem__, ids.as_py())) for ids in batch.column("ids"))
+            lists = (ids.values for ids in batch.column("ids"))
+            texts = (None if ids is None else b"".join(map(pieces.__getitem__, ids.to_numpy().tolist())) for ids in lists)
             yield batch.append_column("bytes", pa.array(texts, pa.binary()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, bytes binary")
