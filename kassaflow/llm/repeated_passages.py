@@ -209,7 +209,8 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     anchors = stored(anchors_of(docs, passage_words), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join can divide the rows of a frequent anchor.
+    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
     positions = anchors.join(repeated, "anchor").groupBy("id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
     suffixes = stored(suffixes_at(docs.join(positions, "id"), passage_words), "suffixes")
 
