@@ -132,7 +132,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         for batch in batches:
             for conv_id, talk in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()):
                 talk = [(t["role"], t["text"]) for t in talk]
-                new = sum(len(t) for _, t in talk[sequence.shared(talk) :])
+                new = sum(len(formatted_turn(*t)[0]) for t in talk[sequence.shared(talk) :])
                 if sequence.conversations and sequence.size + new > SEQUENCE_CHARS:
                     yield pa.RecordBatch.from_pylist([sequence.row()], kind)
                     sequence = _Sequence()

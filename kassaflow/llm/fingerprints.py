@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE = 4
-LAYERS = 8
-CELLS = 4
+LAYERS = 12
+CELLS = 3
 LANES = WHOLE + LAYERS * CELLS
 MODULUS_BITS = 48
 MASK = (1 << MODULUS_BITS) - 1
@@ -39,7 +39,7 @@ def fingerprint(text: Column) -> Column:
     def add(sums: Column, piece: Column) -> Column:
         low = piece.bitwiseAND(F.lit(2**LAYERS // 2 - 1)).bitwiseOR(F.lit(2**LAYERS // 2))
         layer = F.bit_count(low.bitwiseAND(-low) - 1)
-        cell = F.shiftrightunsigned(piece, 60).bitwiseAND(F.lit(CELLS - 1))
+        cell = F.pmod(F.shiftrightunsigned(piece, 32), F.lit(CELLS))
         own_lane = WHOLE + layer * CELLS + cell
         value = lambda lane: F.xxhash64(piece, lane)
         return F.transform(
