@@ -19,7 +19,7 @@ from kassaflow.sources import csv_stage
 from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
 from kassaflow.operators import normalize as normalize_ops
-from kassaflow.operators import reports, stats, stored_checks
+from kassaflow.operators import baskets, reports, stats, stored_checks
 
 
 def _tx(spark, d):
@@ -177,6 +177,11 @@ def normalize_feed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_ops.normalize_feed(_feed(spark, tables_dir)).details
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share a basket, with their lift."""
+    return baskets.products_bought_together(_details(spark, tables_dir))
+
+
 # The incremental load ---------------------------------------------------------
 
 
