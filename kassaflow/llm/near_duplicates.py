@@ -12,12 +12,13 @@ to exact:
    thereby keeps a document out of the lists of common passages.
 3. The documents of a list of up to SHORT_LIST are compared with each
    other. A longer list has one lead for each step of set size, and its members
-   are compared with the leads of about their size: a number of pairs that grows
-   with the list, not with its square. Members that resemble each other more
-   than their lead also share rarer values and meet in the lists of those.
+   are first compared with the leads of about their size only.
 4. The sketch of the union estimates the similarity of each pair and drops the
    hopeless ones; the full shingle sets of the others decide.
-5. Connected components of the confirmed links are the groups.
+5. Members of a longer list that are in different groups after that are all
+   compared by their full shingle sets, in blocks. Each pair of blocks is a task
+   of its own and gives back one link for a document at most, never all pairs.
+6. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ MARGIN = 5
 SHORT_LIST = 32
 #: Ratio of set sizes from one size step to the next.
 STEP = 1.08
+#: Documents, and shingles of all of them, in a block of a long list.
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 2_000_000
+#: Shingles that are counted together.
+COLUMNS = 1024
 
 
 def shingle_sets(texts: pa.LargeStringArray, words: int) -> list[np.ndarray]:
@@ -84,11 +90,11 @@ def _required(size: Column, similarity: float) -> Column:
     return F.least(F.ceil(size * similarity), F.lit(math.floor(SKETCH_SIZE * similarity - spread)))
 
 
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` > ``b`` of classes that meet in an inverted list."""
+def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
+    """The classes (``id``) listed for each ``value``; ``alone`` is null in a list of more than SHORT_LIST."""
     values = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
     common = values.groupBy("value").count().where("count > 1")
-    listed = (
+    return (
         values.join(common, "value")
         .groupBy("id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
@@ -96,12 +102,16 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
         .where("length > 0")
         .select(
             "id",
+            "n_shingles",
             F.floor(F.log("n_shingles") / math.log(STEP)).alias("step"),
             F.explode(F.slice("shared", F.lit(1), F.col("length").cast("int"))).alias("own"),
         )
-        .select("id", "step", "own.value", F.when(F.col("own.count") <= SHORT_LIST, F.col("id")).alias("alone"))
+        .select("id", "n_shingles", "step", "own.value", F.when(F.col("own.count") <= SHORT_LIST, F.col("id")).alias("alone"))
     )
-    listed = stored(listed, "lists")
+
+
+def candidate_pairs(listed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` > ``b`` of a short inverted list, or of a member and a lead of a longer one."""
     leads = (
         listed.groupBy("value", "step", "alone")
         .agg(F.min("id").alias("lead"))
@@ -156,6 +166,81 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int, words: int)
     )
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set has in common with each other one, as a matrix."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, first, which, holders = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    shared = holders[which] > 1
+    # Numbered by first holder, so that the shingles of similar sets are counted together.
+    row, column = row[shared], np.unique(first[which][shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    edges = np.searchsorted(column, np.arange(0, column[-1] + COLUMNS + 1, COLUMNS)) if len(column) else []
+    for begin, end in zip(edges[:-1], edges[1:]):
+        rows, at = np.unique(row[begin:end], return_inverse=True)
+        held = np.zeros((len(rows), COLUMNS), np.float32)
+        held[at, column[begin:end] % COLUMNS] = 1
+        both[np.ix_(rows, rows)] += held @ held.T
+    return both
+
+
+def links_among(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that are linked with others of the same cell, and the smallest one that each hangs together with."""
+    both = common_shingles(sets).astype(np.float64)
+    size = np.array([len(s) for s in sets])
+    a, b = np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
+    root = ids.copy()
+    while len(a):
+        least = np.minimum(root[a], root[b])
+        if (root[a] == least).all() and (root[b] == least).all():
+            break
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+    return ids[root != ids], root[root != ids]
+
+
+def links_in_long_lists(listed: DataFrame, links: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links that join the members of long lists which ``links`` leave in different groups.
+
+    Lists with members in common are taken together, so that two documents meet
+    once and not in every list. A large group has blocks of its own, which are
+    not compared with each other.
+    """
+    group = F.coalesce("component_id", "id").alias("group")
+    members = listed.where("alone is null").join(connected_components(links), "id", "left")
+    members = stored(members.select("id", "n_shingles", "value", group), "members")
+    divided = members.groupBy("value").agg(F.min("id").alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"))
+    divided = stored(divided.where("low < high").select("value", "lead"), "divided")
+    met = connected_components(members.join(divided, "value").select(F.col("id").alias("a"), F.col("lead").alias("b")))
+    members = members.select("id", "n_shingles", "group").distinct().join(met.withColumnRenamed("component_id", "met"), "id")
+
+    blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    large = stored(members.groupBy("met", "group").agg((blocks > 0.5).alias("large")).where("large"), "large")
+    members = members.join(large, ["met", "group"], "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    members = stored(members.withColumn("owner", F.when(F.col("large"), F.col("group")).otherwise(F.col("met"))), "members")
+    owner = ["met", "large", "owner"]
+    parts = stored(members.groupBy(*owner).agg(F.ceil(blocks).alias("parts")), "parts")
+    members = members.join(parts, owner).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+
+    block = F.struct("large", "owner", "part")
+    every = parts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    cells = (
+        every.select("met", block.alias("x"))
+        .join(every.select("met", block.alias("y")), "met")
+        .where("x <= y AND NOT (x.large AND y.large AND x.owner = y.owner)")
+        .select("met", F.xxhash64("met", "x", "y").alias("cell"), F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    )
+    texts = members.select("id", "met", block.alias("block")).join(cells, ["met", "block"]).select("cell", "id").join(docs, "id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sets = [s for part in text_slices(cell.to_batches()) for s in shingle_sets(part.column("text"), words)]
+        a, b = links_among(cell.column("id").to_numpy(), sets, percent)
+        return pa.table({"a": a, "b": b})
+
+    return texts.select("cell", "id", "text").groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents whose shingle sets are ``percent`` per cent alike or more.
 
@@ -171,8 +256,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WOR
     sketched = stored(sketches(docs, words), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     classes = stored(classes, "classes")
-    pairs = stored(_promising(stored(candidate_pairs(classes, similarity), "pairs"), classes, similarity), "pairs")
-    components = connected_components(confirmed_links(pairs, docs, percent, words))
+    listed = stored(inverted_lists(classes, similarity), "lists")
+    pairs = stored(_promising(stored(candidate_pairs(listed, similarity), "pairs"), classes, similarity), "pairs")
+    links = stored(confirmed_links(pairs, docs, percent, words), "links")
+    components = connected_components(links.unionByName(links_in_long_lists(listed, links, docs, percent, words)))
     groups = classes.join(components, "id", "left").select(
         *digest, F.coalesce("component_id", "id").alias("component_id")
     )

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from kassaflow.llm import near_duplicates as module
 from kassaflow.llm.near_duplicates import near_duplicates
 
 
@@ -68,5 +69,18 @@ def test_large_group_of_copies_and_long_text(documents):
     assert [out[i]["component_id"] for i in range(601)] == [0] * 600 + [600]
 
 
+@pytest.mark.parametrize("block_rows", [1024, 30])
+def test_edits_that_resemble_only_their_original(documents, monkeypatch, block_rows):
+    monkeypatch.setattr(module, "BLOCK_ROWS", block_rows)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = [edited(rng, words, 6) for _ in range(100)]
+    texts[60] = " ".join(words)
+    texts += [edited(rng, texts[7].split(), 1) for _ in range(50)]
+    out = found(documents(texts), 85)
+    assert groups(texts[:60], 85) == list(range(60))
+    assert [out[i]["component_id"] for i in range(150)] == groups(texts, 85) == [0] * 150
+
+
 def test_empty_table(documents):
     assert found(documents([])) == {}
