@@ -7,7 +7,9 @@ Two copies of a passage select the same positions, wherever they stand. Only
 suffixes whose anchor occurs elsewhere are sorted; each is compared with the
 nearest suffixes of earlier documents in the order of what follows and in the
 order of what precedes, and with the earliest suffix of its anchor. The match is extended word by word to
-the right and to the left. An extension stops where the next selected suffix
+the right and to the left. The best match on one side need not be the best on
+both together: where more may be found than these neighbours show, all passages
+around the anchor are looked up by their hashes. An extension stops where the next selected suffix
 takes over, so the spans found from all suffixes of a passage together cover it
 whole.
 
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.llm.storage import stored
-from kassaflow.llm.words import shingled, text_slices, words_of
+from kassaflow.llm.words import BASE, mixed, shingled, text_slices, words_of
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 20
@@ -121,7 +123,7 @@ def _matching(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _earlier(order: np.ndarray, anchor: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row the last one before it in ``order`` with its anchor and a smaller id, or else itself.
 
-    No other row before it with a smaller id has more in common with it.
+    No other row before it with a smaller id has more in common with it on the side that ``order`` sorts by.
     """
     found = np.arange(len(order))
     waiting: list[tuple[int, int, int]] = []
@@ -134,6 +136,34 @@ def _earlier(order: np.ndarray, anchor: np.ndarray, ids: np.ndarray) -> np.ndarr
     return found
 
 
+def _hashes(side: np.ndarray) -> np.ndarray:
+    """In column n, the hash of the first n words of each row."""
+    powers = np.cumprod(np.full(side.shape[1], BASE, np.uint64))
+    sums = np.zeros((len(side), side.shape[1] + 1), np.uint64)
+    np.cumsum(mixed(side.astype(np.uint64)) * powers, axis=1, out=sums[:, 1:])
+    return mixed(sums)
+
+
+def _same_passages(anchor: np.ndarray, ids: np.ndarray, after: np.ndarray, before: np.ndarray):
+    """For each number of words before the anchor: the rows whose passage a smaller id has too, and the smallest such id."""
+    reach = after.shape[1]
+    right, left = _hashes(after), _hashes(before)
+    for n in range(reach + 1):
+        whole = np.ones(len(ids), bool)
+        if n:
+            whole &= before[:, n - 1] > 0
+        if n < reach:
+            whole &= after[:, reach - n - 1] > 0
+        rows = np.flatnonzero(whole)
+        key = mixed(left[rows, n] + anchor[rows].view(np.uint64)) + right[rows, reach - n]
+        order = np.lexsort((ids[rows], key))
+        rows, key = rows[order], key[order]
+        new = np.append(True, key[1:] != key[:-1])[: len(key)]
+        first = ids[rows[new]][np.cumsum(new) - 1]
+        later = ids[rows] > first
+        yield n, rows[later], first[later]
+
+
 def repeats_in(range_: pa.Table, passage_words: int) -> pa.RecordBatch:
     """Spans of a sorted range that an earlier document has too."""
     columns = {c: range_.column(c).to_numpy() for c in ("anchor", "id", "position")}
@@ -150,15 +180,27 @@ def repeats_in(range_: pa.Table, passage_words: int) -> pa.RecordBatch:
         neighbours += [_earlier(order, anchor, ids), _earlier(order[::-1], anchor, ids)]
     begin, end = columns["position"].copy(), columns["position"].copy()
     source = ids.copy()
+    most_right, most_left = np.zeros(n, np.int64), np.zeros(n, np.int64)
     for other in neighbours:
         mine = np.flatnonzero((anchor[other] == anchor) & (ids[other] < ids))
         theirs = other[mine]
         right, left = (_matching(side[mine], side[theirs]) for side in sides)
+        most_right[mine], most_left[mine] = np.maximum(most_right[mine], right), np.maximum(most_left[mine], left)
         enough = left + ANCHOR_WORDS + right >= passage_words
         mine, theirs, left, right = mine[enough], theirs[enough], left[enough], right[enough]
         begin[mine] = np.minimum(begin[mine], columns["position"][mine] - left)
         end[mine] = np.maximum(end[mine], columns["position"][mine] + ANCHOR_WORDS + right)
         source[mine] = np.minimum(source[mine], ids[theirs])
+    wider = (begin > columns["position"] - most_left) | (end < columns["position"] + ANCHOR_WORDS + most_right)
+    open_ = np.logical_or.reduceat(wider & (most_left + most_right >= reach), group) if n else np.empty(0, bool)
+    rows = np.flatnonzero(np.repeat(open_, sizes))
+    if len(rows):
+        for before_anchor, same, first in _same_passages(anchor[rows], ids[rows], *(side[rows] for side in sides)):
+            same = rows[same]
+            start = columns["position"][same] - before_anchor
+            begin[same] = np.minimum(begin[same], start)
+            end[same] = np.maximum(end[same], start + passage_words)
+            source[same] = np.minimum(source[same], first)
     found = np.flatnonzero(end > begin)
     return pa.record_batch({"id": ids[found], "begin": begin[found], "end": end[found], "source": source[found]})
 

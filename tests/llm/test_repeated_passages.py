@@ -41,6 +41,25 @@ def test_equals_comparison_of_all_runs(documents, monkeypatch, range_rows):
     assert found(documents(texts)) == covered(texts)
 
 
+def around_a_common_line(rng, texts):
+    """Texts with the same line, each between words of a few kinds and words of its own."""
+    line = [f"line{i}" for i in range(35)]
+    sides = [[[f"{side}{kind}-{i}" for i in range(10)] for kind in range(12)] for side in ("before", "after")]
+    out = []
+    for i in range(texts):
+        left, right = (rng.choice(side) for side in sides)
+        few, many = rng.randrange(11), rng.randrange(11)
+        own = [[f"own{i}-{side}-{k}" for k in range(30)] for side in range(2)]
+        out.append(" ".join(own[0] + left[few:] + line + right[:many] + own[1]))
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_best_match_of_both_sides_together(documents, seed):
+    texts = around_a_common_line(random.Random(seed), 400)
+    assert found(documents(texts)) == covered(texts)
+
+
 def test_short_null_and_repetitive_texts(documents):
     texts = [None, "", "a b c", "a b c", "x " * 3000, "y " * 3000, None]
     assert found(documents(texts)) == set()
