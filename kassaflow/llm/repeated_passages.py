@@ -14,21 +14,22 @@ takes over, so the spans found from all suffixes of a passage together cover it
 whole.
 
 The sorted suffixes are cut into ranges of about RANGE_ROWS rows at sampled
-keys. An anchor found in a large part of all documents fills many ranges; each
-of them gets a copy of the earliest suffix, so no task sees the whole group.
-Within such a group, matches across ranges are found with that suffix only.
+anchors. An anchor found in a large part of all documents would fill whole
+ranges. Its suffixes are not sorted: those that share half of the words around
+the anchor with another document have the hashes of all their passages looked
+up, so no task sees the whole group and no match depends on a range.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassaflow.llm.storage import stored
@@ -205,38 +206,48 @@ def repeats_in(range_: pa.Table, passage_words: int) -> pa.RecordBatch:
     return pa.record_batch({"id": ids[found], "begin": begin[found], "end": end[found], "source": source[found]})
 
 
-def _ranged(suffixes: DataFrame) -> DataFrame:
-    """Add ``range``, the place of each suffix among sampled keys, and copy the
-    earliest suffix of an anchor that spans several ranges to all of them."""
-    spark = suffixes.sparkSession
+def _range_bounds(suffixes: DataFrame) -> tuple[list[int], list[int]]:
+    """Sampled anchors that cut the suffixes into ranges, and the anchors that would fill whole ranges."""
     count = suffixes.count()
     ranges = max(1, round(count / RANGE_ROWS))
-    bounds = []
-    if ranges > 1:
-        key = ["anchor", "after", "before", "id"]
-        sample = suffixes.select(*key).sample(min(1.0, ranges * SAMPLES_PER_RANGE / count), seed=7)
-        keys = sorted((r[0], bytes(r[1]), bytes(r[2]), r[3]) for r in sample.collect())
-        bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
-        # Only an anchor that fills whole ranges is divided; the others keep their suffixes together.
-        bounds = [b if i and bounds[i - 1][0] == b[0] else (b[0], b"", b"", -1) for i, b in enumerate(bounds)]
+    if ranges == 1:
+        return [], []
+    sample = suffixes.select("anchor").sample(min(1.0, ranges * SAMPLES_PER_RANGE / count), seed=7)
+    keys = sorted(r[0] for r in sample.collect())
+    bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
+    return sorted(set(bounds)), sorted({a for a, b in zip(bounds, bounds[1:]) if a == b})
 
-    def place(batches):
-        for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("anchor", "after", "before", "id")))
-            yield batch.append_column("range", pa.array([bisect_right(bounds, k) for k in keys], pa.int32()))
-
-    placed = suffixes.mapInArrow(place, f"{_SUFFIX}, range int")
-    if not bounds:
-        return placed
-    cut = spark.createDataFrame([(b[0], i) for i, b in enumerate(bounds)], "anchor bigint, edge int")
-    spans = cut.groupBy("anchor").agg(F.min("edge").alias("low"), (F.max("edge") + 1).alias("high"))
-    earliest = (
-        suffixes.join(spans, "anchor")
-        .groupBy("anchor", "low", "high")
-        .agg(F.min(F.struct("id", "position", "after", "before")).alias("e"))
-        .select("anchor", "e.after", "e.before", "e.id", "e.position", F.explode(F.sequence("low", "high")).alias("range"))
-    )
-    return placed.unionByName(earliest)
+
+def repeats_of_frequent(suffixes: DataFrame, passage_words: int) -> DataFrame:
+    """Spans around frequent anchors that an earlier document has too, by the hashes of whole passages."""
+    reach = passage_words - ANCHOR_WORDS
+    half = reach // 2
+
+    def words(side: str, n: Column | int) -> Column:
+        return F.substring(side, F.lit(1), 2 * (n if isinstance(n, Column) else F.lit(n)))
+
+    # A passage has at least half of its other words before the anchor, or at least half after it.
+    sides = {"before": (half, reach), "after": (0, half - 1)}
+    found = []
+    for side, (low, high) in sides.items():
+        if low > high:
+            continue
+        keyed = suffixes.withColumn("half", F.xxhash64("anchor", words(side, half)))
+        shared = keyed.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+        keyed = keyed.join(stored(shared.select("half"), "halves"), "half")
+        n = F.col("n")
+        left, right = words("before", n), words("after", reach - n)
+        none = F.lit(b"\0\0")
+        passages = (
+            keyed.withColumn("n", F.explode(F.sequence(F.lit(low), F.lit(high))))
+            .where(~left.endswith(none) & ~right.endswith(none))
+            .select("id", (F.col("position") - n).alias("begin"), F.xxhash64("anchor", "n", left, right).alias("passage"))
+        )
+        passages = stored(passages, "passages")
+        first = passages.groupBy("passage").agg(F.min("id").alias("source"), F.max("id").alias("last"))
+        first = stored(first.where("source < last").select("passage", "source"), "first")
+        found.append(passages.join(first, "passage").where("source < id"))
+    return reduce(DataFrame.unionByName, found).select("id", "begin", (F.col("begin") + passage_words).alias("end"), "source")
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -271,12 +282,23 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         if rest is not None and len(rest):
             yield repeats_in(rest, passage_words)
 
+    bounds, frequent = _range_bounds(suffixes)
+
+    def place(batches):
+        for batch in batches:
+            places = np.searchsorted(np.array(bounds, np.int64), batch.column("anchor").to_numpy(), side="right")
+            yield batch.append_column("range", pa.array(places, pa.int32()))
+
+    often = F.col("anchor").isin(frequent)
     spans = (
-        _ranged(suffixes)
+        suffixes.where(~often)
+        .mapInArrow(place, f"{_SUFFIX}, range int")
         .repartition("range")
         .sortWithinPartitions("range", "anchor", "after", "before", "id", "position")
         .mapInArrow(compare, "id bigint, begin bigint, end bigint, source bigint")
     )
+    if frequent:
+        spans = spans.unionByName(repeats_of_frequent(suffixes.where(often), passage_words))
     return _merged(spans)
 
 

@@ -60,6 +60,19 @@ def test_best_match_of_both_sides_together(documents, seed):
     assert found(documents(texts)) == covered(texts)
 
 
+def test_same_words_before_a_very_common_line(documents, monkeypatch):
+    monkeypatch.setattr(module, "RANGE_ROWS", 60)
+    rng = random.Random(4)
+    line = [f"line{i}" for i in range(20)]
+    texts = []
+    for i in range(300):
+        left = [f"left{i % 150}-{k}" for k in range(30)]
+        texts.append(" ".join(left + line + [f"own{rng.random()}" for _ in range(40)]))
+    assert found(documents(texts)) == covered(texts)
+    texts = around_a_common_line(rng, 400)
+    assert found(documents(texts)) == covered(texts)
+
+
 def test_short_null_and_repetitive_texts(documents):
     texts = [None, "", "a b c", "a b c", "x " * 3000, "y " * 3000, None]
     assert found(documents(texts)) == set()
