@@ -3,7 +3,8 @@
 Records are ordered by the hash of their text, so equal texts are neighbours.
 A sample in which large records are more likely gives RANGES - 1 splitters
 that cut this order into ranges of about equal bytes. A range with too many
-rows, as a text with very many copies makes it, is subdivided. The exact sizes
+rows is subdivided by text; only a text with too many copies for one part is
+divided itself, into parts that follow each other. The exact sizes
 of all ranges then tell where every record lies in the whole order, and the
 order is cut into shards at equal numbers of bytes. No task sorts more than
 one subdivided range.
@@ -72,33 +73,38 @@ def shard_by_size(docs: DataFrame, shards: int) -> DataFrame:
 
     ranged = records.withColumn("range", range_of(F.col("key"), bounds))
     most = min(RANGE_ROWS, 2 * count // RANGES + 1)
-    parts = ranged.groupBy("range").agg(F.ceil(F.count("*") / most).alias("parts"))
-    ranged = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    lumps = records.groupBy("key").count().where(F.col("count") > most).select("key", F.col("key").cast("string").alias("lump"))
+    ranged = ranged.join(F.broadcast(lumps), "key", "left").withColumn("lump", F.coalesce("lump", F.lit("")))
+    parts = ranged.groupBy("range", "lump").agg(F.ceil(F.count("*") / most).alias("parts"))
+    dealt_by = F.when(F.col("lump") == "", F.xxhash64("key")).otherwise(F.xxhash64("doc_id"))
+    ranged = ranged.join(F.broadcast(parts), ["range", "lump"]).withColumn("part", F.pmod(dealt_by, "parts"))
 
-    in_order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
+    part = ["range", "lump", "part"]
+    in_order = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        ranged.groupBy("range", "part")
+        ranged.groupBy(*part)
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         .select(
-            "range",
-            "part",
+            *part,
+            F.sum("bytes").over(Window.partitionBy("range", "lump")).alias("lump_size"),
             F.coalesce(F.sum("bytes").over(in_order), F.lit(0)).alias("bytes_before"),
             F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias("rows_before"),
         )
+        .withColumn("lump_before", F.min("bytes_before").over(Window.partitionBy("range", "lump")))
     )
-    row = Window.partitionBy("range", "part").orderBy("key", "doc_id")
-    copies = Window.partitionBy("range", "part", "key")
+    row = Window.partitionBy(*part).orderBy("key", "doc_id")
+    copies = Window.partitionBy(*part, "key")
     own_end = F.col("bytes_before") + F.col("upto")
-    middle = F.when(
-        F.col("copies_size") <= total * TOGETHER / shards,
-        F.col("bytes_before") + F.col("copies_end") - F.col("copies_size") / 2,
-    ).otherwise(own_end - F.col("size") / 2)
+    whole = F.col("lump") == ""
+    copies_size = F.when(whole, F.col("copies_size")).otherwise(F.col("lump_size"))
+    copies_end = F.when(whole, F.col("bytes_before") + F.col("copies_end")).otherwise(F.col("lump_before") + F.col("lump_size"))
+    middle = F.when(copies_size <= total * TOGETHER / shards, copies_end - copies_size / 2).otherwise(own_end - F.col("size") / 2)
     placed = (
         ranged.withColumn("upto", F.sum("size").over(row.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("row", F.row_number().over(row))
         .withColumn("copies_size", F.sum("size").over(copies))
         .withColumn("copies_end", F.max("upto").over(copies))
-        .join(before, ["range", "part"])
+        .join(before, part)
         .select(
             "doc_id",
             "size",

@@ -29,6 +29,17 @@ def test_shards_are_of_equal_size_with_a_third_of_copies(documents, monkeypatch)
     assert sum(len(own) > 1 for own in of.values()) <= 8
 
 
+def test_small_groups_stay_together_beside_a_frequent_text(documents, monkeypatch):
+    monkeypatch.setattr(module, "RANGES", 4)
+    monkeypatch.setattr(module, "RANGE_ROWS", 100)
+    texts = ["the same text " * 5] * 1000 + [f"text {i % 600} " * 5 for i in range(1800)] + [""] * 150
+    rows, _ = check(documents(texts), texts)
+    of = {}
+    for r in rows:
+        of.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert [text for text, own in of.items() if len(own) > 1] == ["the same text " * 5]
+
+
 def test_few_and_no_documents(documents):
     check(documents(["a", None, "a"]), ["a", None, "a"])
     assert check(documents([]), [])[0] == []
