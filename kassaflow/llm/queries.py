@@ -16,6 +16,7 @@ from kassaflow.llm.language import fit_languages, identify_languages
 from kassaflow.llm.near_duplicates import near_duplicates
 from kassaflow.llm.near_embeddings import near_embeddings
 from kassaflow.llm.packing import pack
+from kassaflow.llm.personal_data import SURE_KINDS, find_personal_data, joined_spans
 from kassaflow.llm.repeated_passages import repeated_passages
 from kassaflow.llm.sharding import shard_by_size
 
@@ -85,3 +86,15 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return near_embeddings(table(spark, tables_dir, "embeddings"), least_cosine=0.9)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts of the sure kinds, and all spans as text."""
+    found = find_personal_data(table(spark, tables_dir, "documents"))
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint") for kind in SURE_KINDS}
+    return found.select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(joined_spans(SURE_KINDS), 256).alias("base_sha256"),
+        joined_spans().alias("spans"),
+    )
