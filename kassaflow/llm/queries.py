@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.byte_pairs import decode_ids, encode_texts, read_ranks
@@ -91,10 +91,13 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in all documents: counts of the sure kinds, and all spans as text."""
     found = find_personal_data(table(spark, tables_dir, "documents"))
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint") for kind in SURE_KINDS}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *(count.alias(name) for name, count in counts.items()),
+        *(count(kind) for kind in SURE_KINDS),
         F.sha2(joined_spans(SURE_KINDS), 256).alias("base_sha256"),
         joined_spans().alias("spans"),
     )

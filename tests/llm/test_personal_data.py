@@ -1,10 +1,12 @@
 """All names, addresses and numbers below are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
+from kassaflow.llm.queries import document_personal_data
 from kassaflow.llm.personal_data import SURE_KINDS, find_personal_data, mask_personal_data, masked, passes_luhn, personal_data
 
 PATTERNS = {
@@ -84,3 +86,17 @@ def test_masking_keeps_the_rest(documents):
     assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [None, "to <email>, <ip>!", "nothing"]
     assert mask_personal_data(docs).columns == docs.columns
     assert masked("a@b.se a@b.se 4111-1111-1111-1111") == "<email> <email> <card>"
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_query_counts_what_the_patterns_find(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    found = {r.doc_id: r for r in document_personal_data(spark, folder).collect()}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    assert len(found) == len(docs)
+    for doc_id, text in docs:
+        want = plainly(text or "")
+        row = found[doc_id]
+        assert [row[f"n_{kind}"] for kind in SURE_KINDS] == [sum(s[0] == kind for s in want) for kind in SURE_KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+        assert not want or ",".join(f"{k}:{a}:{b}" for k, a, b in want) in row.spans
