@@ -15,9 +15,12 @@ to exact:
    are first compared with the leads of about their size only.
 4. The sketch of the union estimates the similarity of each pair and drops the
    hopeless ones; the full shingle sets of the others decide.
-5. Members of a longer list that are in different groups after that are all
-   compared by their full shingle sets, in blocks. Each pair of blocks is a task
-   of its own and gives back one link for a document at most, never all pairs.
+5. Members of a longer list that are in different groups after that are listed
+   once more, by the rarest part of their full shingle sets. Similar sets share
+   one of these; letters that share a form and little else do not. Members that
+   meet again are all compared by their full sets, in blocks. Each pair of blocks
+   is a task of its own and gives back one link for a document at most, never all
+   pairs.
 6. Connected components of the confirmed links are the groups.
 """
 
@@ -45,6 +48,9 @@ STEP = 1.08
 #: Documents, and shingles of all of them, in a block of a long list.
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 2_000_000
+#: Documents in which common shingles are looked for, and how many of those are told apart at most.
+SAMPLE_DOCS = 2048
+COMMON_SHINGLES = 1 << 18
 #: Shingles that are counted together.
 COLUMNS = 1024
 
@@ -144,10 +150,8 @@ def _promising(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataF
     )
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Pairs whose full shingle sets are at least ``percent`` per cent alike."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.join(used, "id"), "texts")
 
     def confirm(batches):
         for batch in batches:
@@ -200,7 +204,49 @@ def links_among(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[
     return ids[root != ids], root[root != ids]
 
 
-def links_in_long_lists(listed: DataFrame, links: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+def common_values(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles in a sample of SAMPLE_DOCS texts, sorted, and how many of these have each."""
+
+    def count(batches):
+        parts = [np.empty(0, np.int64)]
+        for batch in batches:
+            for part in text_slices([batch]):
+                parts += shingle_sets(part.column("text"), words)
+        values, counts = np.unique(np.concatenate(parts), return_counts=True)
+        often = np.argsort(-counts, kind="stable")[:COMMON_SHINGLES]
+        often = np.sort(often[counts[often] > 1])
+        yield pa.record_batch({"value": values[often], "count": counts[often].astype(np.int64)})
+
+    sample = texts.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).select("text").coalesce(1)
+    found = sample.mapInArrow(count, "value bigint, count bigint").toArrow().sort_by("value")
+    return found.column("value").to_numpy(), found.column("count").to_numpy()
+
+
+def rare_values(texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """``id`` and each ``value`` of the rarest part of its shingle set.
+
+    Two sets that are ``percent`` per cent alike have one of these in common, as
+    long as all sets are put in the same order. Shingles that are common in a
+    sample come last in it, so the choice of the sample affects the length of
+    the lists only.
+    """
+    common, counts = common_values(texts, words)
+
+    def list_rarest(batches):
+        for batch in batches:
+            for part in text_slices([batch]):
+                found = []
+                for own in shingle_sets(part.column("text"), words):
+                    at = np.minimum(np.searchsorted(common, own), max(len(common) - 1, 0))
+                    often = np.where(common[at] == own, counts[at], 0) if len(common) else np.zeros(len(own), np.int64)
+                    found.append(own[np.lexsort((own, often))][: len(own) + percent * len(own) // -100 + 1])
+                ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
+                yield pa.record_batch({"id": ids, "value": np.concatenate(found)})
+
+    return texts.select("id", "text").mapInArrow(list_rarest, "id bigint, value bigint")
+
+
+def links_in_long_lists(listed: DataFrame, links: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Links that join the members of long lists which ``links`` leave in different groups.
 
     Lists with members in common are taken together, so that two documents meet
@@ -210,10 +256,18 @@ def links_in_long_lists(listed: DataFrame, links: DataFrame, docs: DataFrame, pe
     group = F.coalesce("component_id", "id").alias("group")
     members = listed.where("alone is null").join(connected_components(links), "id", "left")
     members = stored(members.select("id", "n_shingles", "value", group), "members")
-    divided = members.groupBy("value").agg(F.min("id").alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"))
-    divided = stored(divided.where("low < high").select("value", "lead"), "divided")
-    met = connected_components(members.join(divided, "value").select(F.col("id").alias("a"), F.col("lead").alias("b")))
-    members = members.select("id", "n_shingles", "group").distinct().join(met.withColumnRenamed("component_id", "met"), "id")
+
+    def divided(lists: DataFrame) -> DataFrame:
+        """The lists whose members are in different groups, with their first member."""
+        ends = (F.min("id").alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"))
+        return lists.groupBy("value").agg(*ends).where("low < high").select("value", "lead")
+
+    members = members.join(divided(members), "value").select("id", "n_shingles", "group").distinct()
+    members = stored(members, "members")
+    rare = rare_values(texts.join(members.select("id"), "id"), percent, words)
+    rare = stored(rare.join(members.select("id", "group"), "id"), "rare-values")
+    met = connected_components(rare.join(divided(rare), "value").select(F.col("id").alias("a"), F.col("lead").alias("b")))
+    members = members.join(met.withColumnRenamed("component_id", "met"), "id")
 
     blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
     large = stored(members.groupBy("met", "group").agg((blocks > 0.5).alias("large")).where("large"), "large")
@@ -231,14 +285,14 @@ def links_in_long_lists(listed: DataFrame, links: DataFrame, docs: DataFrame, pe
         .where("x <= y AND NOT (x.large AND y.large AND x.owner = y.owner)")
         .select("met", F.xxhash64("met", "x", "y").alias("cell"), F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
     )
-    texts = members.select("id", "met", block.alias("block")).join(cells, ["met", "block"]).select("cell", "id").join(docs, "id")
+    dealt = members.select("id", "met", block.alias("block")).join(cells, ["met", "block"]).select("cell", "id").join(texts, "id")
 
     def compare(cell: pa.Table) -> pa.Table:
         sets = [s for part in text_slices(cell.to_batches()) for s in shingle_sets(part.column("text"), words)]
         a, b = links_among(cell.column("id").to_numpy(), sets, percent)
         return pa.table({"a": a, "b": b})
 
-    return texts.select("cell", "id", "text").groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
+    return dealt.select("cell", "id", "text").groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -258,8 +312,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WOR
     classes = stored(classes, "classes")
     listed = stored(inverted_lists(classes, similarity), "lists")
     pairs = stored(_promising(stored(candidate_pairs(listed, similarity), "pairs"), classes, similarity), "pairs")
-    links = stored(confirmed_links(pairs, docs, percent, words), "links")
-    components = connected_components(links.unionByName(links_in_long_lists(listed, links, docs, percent, words)))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(listed.where("alone IS NULL").select("id"))
+    texts = stored(docs.join(needed.distinct(), "id"), "texts")
+    links = stored(confirmed_links(pairs, texts, percent, words), "links")
+    components = connected_components(links.unionByName(links_in_long_lists(listed, links, texts, percent, words)))
     groups = classes.join(components, "id", "left").select(
         *digest, F.coalesce("component_id", "id").alias("component_id")
     )

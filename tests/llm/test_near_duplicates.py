@@ -82,5 +82,14 @@ def test_edits_that_resemble_only_their_original(documents, monkeypatch, block_r
     assert [out[i]["component_id"] for i in range(150)] == groups(texts, 85) == [0] * 150
 
 
+def test_letters_that_share_only_a_form_are_never_listed_together(spark):
+    rng = random.Random(4)
+    form = [f"form{i}" for i in range(300)]
+    letters = [(i, " ".join(form + [f"own{rng.random()}" for _ in range(60)])) for i in range(200)]
+    listed = module.rare_values(spark.createDataFrame(letters, "id bigint, text string"), 85, 5)
+    assert listed.groupBy("value").count().where("count > 1").isEmpty()
+    assert listed.select("id").distinct().count() == 200
+
+
 def test_empty_table(documents):
     assert found(documents([])) == {}
