@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow import catalog
-from kassaflow.plans import audit, load
+from kassaflow.plans import audit, load, maintenance
 from kassaflow.schemas import DETAIL_FEED_COLUMNS, TRANSACTION_COLUMNS
-from kassaflow.session import work_path
+from kassaflow.session import materialized, work_path
 from kassaflow.sources import csv_stage
 from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
 from kassaflow.operators import normalize as normalize_ops
-from kassaflow.operators import baskets, reports, stats, stored_checks
+from kassaflow.operators import baskets, campaigns, customers, forecast, reports, stats, stored_checks, summaries
 
 
 def _tx(spark, d):
@@ -182,6 +182,27 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.products_bought_together(_details(spark, tables_dir))
 
 
+def campaign_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign sold and what it cost against the regular prices."""
+    return campaigns.campaign_discounts(_tx(spark, tables_dir), _details(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty customers in five groups of similar buying habits."""
+    return customers.customer_segments(_tx(spark, tables_dir))
+
+
+def forecast_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily sales of each store in the four weeks after the last sale."""
+    return forecast.forecast_store_sales(_tx(spark, tables_dir))
+
+
+def store_amount_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of each store's amounts by month, quarter and year, from stored daily summaries."""
+    stored = materialized(summaries.daily_summaries(_tx(spark, tables_dir)), "daily-summaries")
+    return summaries.store_amount_quartiles(stored)
+
+
 # The incremental load ---------------------------------------------------------
 
 
@@ -209,6 +230,13 @@ def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables after the load, brought up to date with edits and late lines of the loaded files."""
+    store = loaded_store(spark, tables_dir)
+    maintenance.apply_corrections(_feed(spark, tables_dir), store)
+    return load.stored_joined(store.transactions(), store.details())
+
+
 # Deltas and what the insert-only load leaves out --------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark).rstrip('/')}/kassaflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and read it back, so that later steps start from the written rows."""
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

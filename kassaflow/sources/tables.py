@@ -1,9 +1,19 @@
 """The stored tables: transactions, details, the per-file load log and a
-journal of load batches, each a Parquet folder under one store root."""
+journal of load batches, each a Parquet folder under one store root.
+
+Loads only ever append to a table. Work that changes or rewrites stored rows
+writes the whole table to a new folder and then switches to it: the table
+``versions`` names the current folder of each table that was ever replaced. One
+file written there switches any number of tables at once, so a stop at any
+point leaves either the old tables or the new ones. Folders that are no longer
+current stay until their owner removes them (``superseded_folders``).
+"""
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +33,15 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField("reason", T.StringType(), True)]
 )
 
+# Where a table is since a version; the latest row of each table counts.
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("folder", T.StringType(), False),
+    ]
+)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a dataset exists at ``path``; only a missing path counts as absent."""
@@ -36,7 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class TableStore:
-    """A folder holding the stored tables of the daily load."""
+    """A folder holding the stored tables of the daily load.
+
+    Where the tables are is looked up once and again by ``create_if_absent``,
+    with which every load begins. Let only one job at a time change a store.
+    """
 
     TABLES = {
         "transactions": TRANSACTION_SCHEMA,
@@ -44,14 +67,22 @@ class TableStore:
         "load_log": LOAD_LOG_SCHEMA,
         "journal": JOURNAL_SCHEMA,
         "quarantine": QUARANTINE_SCHEMA,
+        "versions": VERSION_SCHEMA,
     }
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folders: dict[str, str] | None = None
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The current folder of a table."""
+        if self._folders is None:
+            self._folders = {}
+            if path_exists(self.spark, f"{self.root}/versions"):
+                latest = self.read("versions").groupBy("table_name").agg(F.max_by("folder", "version"))
+                self._folders = dict(latest.collect())
+        return f"{self.root}/{self._folders.get(name, name)}"
 
     def batch_path(self, batch_id: str, part: str) -> str:
         """Path of ``part`` in a batch's folder (the folder itself, with a
@@ -60,11 +91,14 @@ class TableStore:
 
     def create_if_absent(self) -> None:
         """Create every table that does not exist yet; existing rows are kept."""
+        self._folders = None
         for name, schema in self.TABLES.items():
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.TABLES[name]).parquet(self.path(name))
+        # Subfolders only divide a table's files; what they are called does not count.
+        reader = self.spark.read.schema(self.TABLES[name]).option("recursiveFileLookup", True)
+        return reader.parquet(self.path(name))
 
     def transactions(self) -> DataFrame:
         return self.read("transactions")
@@ -78,6 +112,31 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         df.select(*self.TABLES[name].names).write.mode("append").parquet(self.path(name))
 
+    def replace(self, tables: dict[str, DataFrame], on_step: Callable[[str], None] | None = None) -> None:
+        """Replace the rows of all ``tables`` at once.
+
+        The frames may read the tables that they replace. ``on_step`` is called
+        after each completed write.
+        """
+        step = on_step or (lambda name: None)
+        version = (self.read("versions").agg(F.max("version")).first()[0] or 0) + 1
+        folders = {name: f"_versions/{self.new_batch_id()}/{name}" for name in tables}
+        for name, df in tables.items():
+            df.select(*self.TABLES[name].names).write.parquet(f"{self.root}/{folders[name]}")
+            step(f"{name}_written")
+        rows = [(version, name, folder) for name, folder in folders.items()]
+        self.append("versions", self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1))
+        self._folders |= folders
+        step("switched")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier versions, which nothing reads any more."""
+        self._folders = None
+        current = {self.path(name) for name in self.TABLES}
+        ever = self.read("versions").select("table_name", "folder").collect()
+        named = {f"{self.root}/{folder}" for name, own in ever for folder in (name, own)}
+        return sorted(named - current)
+
     def seed(self, transactions: DataFrame, details: DataFrame) -> None:
         """Start the store from existing table contents (written once, as a copy)."""
         transactions.select(*TRANSACTION_SCHEMA.names).write.mode("errorifexists").parquet(self.path("transactions"))
@@ -98,6 +157,4 @@ class TableStore:
     @staticmethod
     def new_batch_id() -> str:
         # Sortable by creation: a hex time prefix, then randomness.
-        import time
-
         return f"{int(time.time() * 1000):013x}-{uuid.uuid4().hex[:8]}"
