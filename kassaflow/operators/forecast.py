@@ -15,7 +15,7 @@ from kassaflow.operators.reports import money_total
 HISTORY_WEEKS = 52
 TRIED_WEEKS = 8
 #: How much a week counts against the one after it. The best of these is chosen for each store.
-FADING = (0.5, 0.7, 0.85, 0.95, 1.0)
+FADING = (0.0, 0.3, 0.5, 0.7, 0.85, 0.95, 1.0)
 #: Deviations that hold the middle 80 per cent of all errors.
 SPREAD = 1.28
 
@@ -30,11 +30,14 @@ def daily_sales(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _weekday_means(weeks: np.ndarray, fading: float) -> np.ndarray:
-    """Mean of every weekday over weeks (latest first), older ones counting less; NaN where none is known."""
-    weight = fading ** np.arange(len(weeks))[:, None] * ~np.isnan(weeks)
-    total = weight.sum(axis=0)
-    return np.where(total > 0, np.nansum(weight * np.nan_to_num(weeks), axis=0) / np.where(total > 0, total, 1), np.nan)
+def _expected(weeks: np.ndarray, fading: float) -> np.ndarray:
+    """The level of the latest weeks, older ones counting less, times what each weekday sells in a usual week."""
+    known = ~np.isnan(weeks)
+    level = np.array([w[k].mean() if k.any() else 0.0 for w, k in zip(weeks, known)])
+    weight = np.power(float(fading), np.arange(len(weeks)))
+    usual = (level[:, None] * known).sum(axis=0)
+    share = np.where(usual > 0, np.nan_to_num(weeks).sum(axis=0) / np.where(usual > 0, usual, 1), 1)
+    return (weight * level).sum() / weight.sum() * share
 
 
 def forecast_weekdays(weeks: np.ndarray) -> tuple[np.ndarray, float, str]:
@@ -46,23 +49,26 @@ def forecast_weekdays(weeks: np.ndarray) -> tuple[np.ndarray, float, str]:
     known = weeks[~np.isnan(weeks)]
     if len(known) < 14:
         return np.full(7, known.mean()), float(known.std()), "mean of few days"
-    errors = {}
+    tried = range(min(TRIED_WEEKS, len(weeks) - 1))
+    errors, relative = {}, {}
     for fading in FADING:
-        tried = range(min(TRIED_WEEKS, len(weeks) - 1))
-        missed = np.array([weeks[i] - _weekday_means(weeks[i + 1 :], fading) for i in tried])
-        errors[fading] = missed[~np.isnan(missed)]
-    best = min(FADING, key=lambda f: (np.abs(errors[f]).mean() if len(errors[f]) else 0.0, -f))
-    spread = float(np.sqrt((errors[best] ** 2).mean())) if len(errors[best]) else float(known.std())
-    return _weekday_means(weeks, best), spread, "weekdays"
+        expected = np.array([_expected(weeks[i + 1 :], fading) for i in tried])
+        missed = weeks[: len(tried)] - expected
+        level = np.maximum(expected.mean(axis=1, keepdims=True), 0.01)
+        errors[fading], relative[fading] = np.nanmean(np.abs(missed)), np.sqrt(np.nanmean((missed / level) ** 2))
+    best = min(FADING, key=lambda f: (errors[f], -f))
+    expected = _expected(weeks, best)
+    # Errors grow with sales, so those of quieter weeks count in proportion.
+    return expected, float(relative[best] * abs(expected.mean())), "weekdays"
 
 
 def forecast_store_sales(transactions: DataFrame, weeks: int = 4) -> DataFrame:
     """Expected sales of each store on every day of the ``weeks`` after the last sale of all.
 
-    A weekday is expected to sell its mean of the last HISTORY_WEEKS, in which
-    older weeks count less; how much less is tried out on the latest weeks of
-    each store. ``low`` and ``high`` hold four of five days if errors stay as
-    they were. A day without a sale after the store's first one counts as 0. A
+    A weekday is expected to sell its usual share, learned from HISTORY_WEEKS, of
+    what a week sells now. In that level older weeks count less; how much less is
+    tried out on the latest weeks of each store. ``low`` and ``high`` hold four of
+    five days if errors stay in proportion. A day without a sale after the store's first one counts as 0. A
     store with less than two weeks of days gets their mean. Stores without a
     sale in the whole period are left out.
 
