@@ -39,14 +39,12 @@ def path_of(url: Column) -> Column:
 def _grams(text: Column, mark: str) -> Column:
     """The character n-grams of a text, with a mark at both ends so that these count too."""
     text = F.concat(F.lit("^"), text, F.lit("$"))
-    grams = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-            lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))),
-        )
-        for n in GRAM_CHARS
-    ]
-    return F.concat(*grams)
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))))
+
+    return F.concat(*(of_length(n) for n in GRAM_CHARS))
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
