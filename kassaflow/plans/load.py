@@ -402,7 +402,7 @@ def stage_load(feed: DataFrame, store: TableStore, attempt_id: str, quarantine:
 
     def write(df: DataFrame, name: str) -> None:
         if by_file:
-            df.withColumn("file", F.md5("FeedFile")).repartition("file").write.partitionBy("file").parquet(f"{staged}{name}")
+            write_by_file(df, f"{staged}{name}")
         else:
             df.write.parquet(f"{staged}{name}")
 
@@ -420,6 +420,15 @@ def stage_load(feed: DataFrame, store: TableStore, attempt_id: str, quarantine:
     return staged
 
 
+def write_by_file(df: DataFrame, path: str) -> None:
+    """Write the rows of each FeedFile to a subfolder of its own, named as ``file_folder`` does.
+
+    The number of tasks is set, as a task for all these small files would take long.
+    """
+    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    df.withColumn("file", F.md5("FeedFile")).repartition(tasks, "file").write.partitionBy("file").parquet(path)
+
+
 def file_folder(staged: str, name: str, feed_file: str) -> str:
     """Where ``stage_load`` put a file's part of a table when asked to write by file."""
     return f"{staged}{name}/file={hashlib.md5(feed_file.encode()).hexdigest()}"
