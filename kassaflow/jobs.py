@@ -19,7 +19,18 @@ from kassaflow.sources import csv_stage
 from kassaflow.sources.tables import TableStore
 from kassaflow.operators import feed as feed_ops
 from kassaflow.operators import normalize as normalize_ops
-from kassaflow.operators import baskets, campaigns, customers, forecast, reports, stats, stored_checks, summaries
+from kassaflow.operators import (
+    baskets,
+    campaigns,
+    customers,
+    forecast,
+    loyalty,
+    recommendations,
+    reports,
+    stats,
+    stored_checks,
+    summaries,
+)
 
 
 def _tx(spark, d):
@@ -192,6 +203,21 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_segments(_tx(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months."""
+    return loyalty.customer_retention(_tx(spark, tables_dir))
+
+
+def customer_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer is to buy again within four weeks."""
+    return loyalty.customer_return_forecast(_tx(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer, by what customers with similar purchases buy."""
+    return recommendations.product_recommendations(_tx(spark, tables_dir), _details(spark, tables_dir))
+
+
 def forecast_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected daily sales of each store in the four weeks after the last sale."""
     return forecast.forecast_store_sales(_tx(spark, tables_dir))
