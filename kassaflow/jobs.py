@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow import catalog
-from kassaflow.plans import audit, load, maintenance
+from kassaflow.plans import audit, load, maintenance, restatements, salvage
 from kassaflow.schemas import DETAIL_FEED_COLUMNS, TRANSACTION_COLUMNS
 from kassaflow.session import materialized, work_path
 from kassaflow.sources import csv_stage
@@ -251,7 +251,7 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = loaded_store(spark, tables_dir)
-    return load.load_order(store.load_log()).select(
+    return restatements.load_order(store.load_log()).select(
         "FeedFile", "LandedAt", "load_order", "status", "new_transactions", "new_details"
     )
 
@@ -263,6 +263,26 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.stored_joined(store.transactions(), store.details())
 
 
+def erase_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored transactions without the numbers of customers who have not bought for 180 days."""
+    store = TableStore(spark, work_path(spark, "store"))
+    store.seed(_tx(spark, tables_dir), _details(spark, tables_dir))
+    maintenance.erase_inactive_customers(store)
+    return store.transactions()
+
+
+def salvage_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables after the load, with the sound transactions of the files that it rejected."""
+    store = loaded_store(spark, tables_dir)
+    salvage.salvage_rejected_files(_feed(spark, tables_dir), store)
+    return load.stored_joined(store.transactions(), store.details())
+
+
+def daily_sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's sales changed with every file that the load stored."""
+    return restatements.daily_sales_restatements(loaded_store(spark, tables_dir))
+
+
 # Deltas and what the insert-only load leaves out --------------------------------
 
 

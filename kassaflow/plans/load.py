@@ -55,6 +55,7 @@ from pyspark.sql import functions as F
 
 from kassaflow.operators.feed import bad_key, id_mismatch, null_tokens_to_null
 from kassaflow.operators.normalize import detail_fields, transaction_fields
+from kassaflow.plans.restatements import daily_additions
 from kassaflow.schemas import BUSINESS_COLUMNS, DETAIL_COLUMNS, STORED_JOINED_COLUMNS, TRANSACTION_COLUMNS
 from kassaflow.sources.tables import TableStore, path_exists
 
@@ -350,9 +351,10 @@ def _staged_attempt(store: TableStore, batch_id: str) -> str | None:
     return store.batch_path(rows[0]["batch_id"], "") if rows else None
 
 
-def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None) -> None:
-    """Append a staged batch: details, then transactions, then quarantined rows
-    and log rows, each minus what is already stored, so repeating it is safe."""
+def commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None) -> None:
+    """Append a staged batch: details, then transactions, then what they add to
+    each day, rows set aside and log rows, each minus what is already stored, so
+    repeating it is safe."""
     spark = store.spark
     attempt = _staged_attempt(store, batch_id)
     if attempt is None:
@@ -369,10 +371,12 @@ def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | N
     store.append("transactions", tx)
     if on_step:
         on_step("transactions_written")
-    if path_exists(spark, f"{attempt}quarantine"):
-        staged_q = spark.read.parquet(f"{attempt}quarantine")
-        done = store.read("quarantine").select("FeedFile").distinct()
-        store.append("quarantine", staged_q.join(done, "FeedFile", "left_anti"))
+    counted = store.read("additions").select("FeedFile", "day")
+    store.append("additions", daily_additions(staged_tx).join(counted, ["FeedFile", "day"], "left_anti"))
+    for name in ("quarantine", "set_aside"):
+        if path_exists(spark, f"{attempt}{name}"):
+            done = store.read(name).select("FeedFile").distinct()
+            store.append(name, spark.read.parquet(f"{attempt}{name}").join(done, "FeedFile", "left_anti"))
     log = staged_log.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
     store.append("load_log", log)
     store.journal_mark(batch_id, "committed")
@@ -381,7 +385,7 @@ def _commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | N
 def finish_pending(store: TableStore, on_step: Callable[[str], None] | None = None) -> None:
     """Commit every batch that an earlier run staged and did not finish."""
     for pending in store.unfinished_batches():
-        _commit(store, pending, on_step)
+        commit(store, pending, on_step)
 
 
 def stage_load(feed: DataFrame, store: TableStore, attempt_id: str, quarantine: bool, by_file: bool = False) -> str | None:
@@ -463,7 +467,7 @@ def run_load(
     store.journal_mark(batch_id, "planned")
     if on_step:
         on_step("planned")
-    _commit(store, batch_id, on_step)
+    commit(store, batch_id, on_step)
     return spark.read.parquet(f"{staged}log")
 
 
@@ -476,14 +480,3 @@ def stored_joined(store_tx: DataFrame, store_details: DataFrame) -> DataFrame:
         F.coalesce(store_tx["TransactionID"], F.col("_dt")).alias("TransactionID"),
         *[c for c in STORED_JOINED_COLUMNS if c != "TransactionID"],
     )
-
-
-def load_order(log: DataFrame) -> DataFrame:
-    """The load log with each file's 1-based position in (LandedAt, FeedFile) order.
-
-    The window runs over one row per file, never over feed lines.
-    """
-    from pyspark.sql import Window
-
-    w = Window.orderBy("LandedAt", "FeedFile")
-    return log.withColumn("load_order", F.row_number().over(w).cast("bigint"))

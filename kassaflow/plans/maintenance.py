@@ -1,6 +1,6 @@
-"""Maintenance of the stored tables: corrections that loads leave out, and larger files.
+"""Maintenance of the stored tables: corrections that loads leave out, erased customer numbers, and larger files.
 
-Both write new versions of the tables and switch to them at once, so a stop at
+All write new versions of the tables and switch to them at once, so a stop at
 any point leaves the tables as they were.
 """
 
@@ -101,6 +101,35 @@ def apply_corrections(feed: DataFrame, store: TableStore, on_step: Callable[[str
     return changed
 
 
+def erase_inactive_customers(store: TableStore, days: int = 180, on_step: Callable[[str], None] | None = None) -> int:
+    """Remove the customer number from all sales of customers without one in the latest ``days``; returns how many customers.
+
+    Days count back from the latest sale of all. Sales without a date keep nobody
+    active. Everything else stays as it is, and a second run changes nothing.
+
+    Old copies still hold the numbers: delete the folders that
+    ``store.superseded_folders()`` and ``store.batch_folder()`` name, and feed
+    files that are no longer needed. Corrections from such a file would bring
+    its numbers back.
+    """
+    store.create_if_absent()
+    finish_pending(store)
+    sales, day = store.transactions(), F.to_date("TransactionDate")
+    last = sales.agg(F.max(day)).first()[0]
+    if last is None:
+        return 0
+    latest = sales.where("CustomerID IS NOT NULL").groupBy("CustomerID").agg(F.max(day).alias("latest"))
+    active = F.coalesce(F.col("latest") >= F.date_sub(F.lit(last), days), F.lit(False))
+    inactive = materialized(latest.where(~active).select("CustomerID"), "inactive-customers")
+    number = inactive.count()
+    if number:
+        # Anonymous sales, of which there are many, need not be joined.
+        known = sales.where("CustomerID IS NOT NULL").join(inactive.withColumn("inactive", F.lit(True)), "CustomerID", "left")
+        kept = known.withColumn("CustomerID", F.when(F.col("inactive").isNull(), F.col("CustomerID"))).select(*sales.columns)
+        store.replace({"transactions": kept.unionByName(sales.where("CustomerID IS NULL"))}, on_step)
+    return number
+
+
 def stored_files(store: TableStore, name: str) -> tuple[int, int]:
     """Number and total bytes of the files that hold rows of a table."""
     files = store.read(name).select("_metadata.file_path", "_metadata.file_size").distinct()

@@ -33,6 +33,17 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField("reason", T.StringType(), True)]
 )
 
+# What each loaded file added to the sales of each day: the amounts that two decimals can hold, and larger ones.
+ADDITION_SCHEMA = T.StructType(
+    [
+        T.StructField("FeedFile", T.StringType(), False),
+        T.StructField("day", T.DateType(), False),
+        T.StructField("transactions", T.LongType(), False),
+        T.StructField("exact", T.DecimalType(28, 2), True),
+        T.StructField("large", T.DoubleType(), True),
+    ]
+)
+
 # Where a table is since a version; the latest row of each table counts.
 VERSION_SCHEMA = T.StructType(
     [
@@ -67,6 +78,8 @@ class TableStore:
         "load_log": LOAD_LOG_SCHEMA,
         "journal": JOURNAL_SCHEMA,
         "quarantine": QUARANTINE_SCHEMA,
+        "set_aside": QUARANTINE_SCHEMA,
+        "additions": ADDITION_SCHEMA,
         "versions": VERSION_SCHEMA,
     }
 
@@ -87,7 +100,11 @@ class TableStore:
     def batch_path(self, batch_id: str, part: str) -> str:
         """Path of ``part`` in a batch's folder (the folder itself, with a
         trailing slash, when ``part`` is empty)."""
-        return f"{self.root}/_batches/{batch_id}/{part}"
+        return f"{self.batch_folder()}/{batch_id}/{part}"
+
+    def batch_folder(self) -> str:
+        """The folder of all batches' working files. None is needed once its batch is stored."""
+        return f"{self.root}/_batches"
 
     def create_if_absent(self) -> None:
         """Create every table that does not exist yet; existing rows are kept."""

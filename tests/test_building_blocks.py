@@ -7,7 +7,7 @@ from feed_fixtures import DAY1, DAY2_EXTRA, feed_frame
 
 from kassaflow import jobs
 from kassaflow.operators.baskets import products_bought_together
-from kassaflow.plans import load
+from kassaflow.plans import load, restatements
 from kassaflow.schemas import DETAIL_SCHEMA, TRANSACTION_SCHEMA
 from kassaflow.sources.tables import TableStore
 
@@ -53,7 +53,7 @@ def test_files_are_numbered_in_landing_order(spark, tables, tmp_path):
     assert log == {"b.csv": 1, "a.csv": 2}
     store = TableStore(spark, str(tmp_path / "s"))
     store.create_if_absent()
-    assert load.load_order(store.load_log()).count() == 0
+    assert restatements.load_order(store.load_log()).count() == 0
 
 
 def test_products_bought_together_by_hand(spark):
