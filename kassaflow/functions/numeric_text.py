@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from kassaflow.functions.text import strip_white_space
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Most numbers of a feed; they need no stripping and always fit 64 bits.
+SHORT_INTEGER = r"^[0-9]{1,18}\z"
 
 
 def is_plain_decimal(c: Column) -> Column:
     """True where the text, stripped, is a plain decimal number; null for null."""
-    return strip_white_space(c).rlike(PLAIN_DECIMAL)
+    return c.rlike(PLAIN_DECIMAL) | strip_white_space(c).rlike(PLAIN_DECIMAL)
 
 
 def read_integer(c: Column) -> Column:
@@ -30,10 +32,10 @@ def read_integer(c: Column) -> Column:
     # Once the text is known to be a plain decimal, its integer part is the
     # text before the point.
     whole = F.substring_index(s, ".", 1)
-    return F.when(s.rlike(PLAIN_DECIMAL), whole.try_cast("bigint"))
+    return F.when(c.rlike(SHORT_INTEGER), c.try_cast("bigint")).when(s.rlike(PLAIN_DECIMAL), whole.try_cast("bigint"))
 
 
 def read_decimal(c: Column) -> Column:
     """A plain decimal number as a double; other text gives null."""
     s = strip_white_space(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
+    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double")).when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))

@@ -1,11 +1,10 @@
 """Parsing the feed's transaction dates.
 
-The feed spells one point in time in several ways. Each accepted spelling is
-matched by one alternative of a single regular expression; the match is
-rewritten to a canonical ``y|M|d|H|m|s|fraction`` text, which is split and
-passed to ``try_make_timestamp_ntz``. Impossible dates (30 February, month
-13) therefore give null instead of failing, and the whole parse stays a
-handful of JVM expressions with no Python in the row path.
+The feed spells one point in time in several ways. The spelling is recognised
+by a regular expression, rewritten to ``yyyy-M-d HH:mm:ss`` where it differs
+from that, and cast. Impossible dates (30 February, month 13) therefore give
+null instead of failing, and the whole parse is compiled with the rest of its
+stage.
 
 Accepted after stripping surrounding white space (month and day of one or
 two digits, four-digit year):
@@ -28,90 +27,37 @@ from pyspark.sql import functions as F
 
 from kassaflow.functions.text import strip_white_space
 
-_D = "[0-9]"
+_TIME = "[0-9]{2}:[0-9]{2}(:[0-9]{2})?"
+_ISO_TIME = r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+_ZONE = "(Z|[+-][0-9]{2}:[0-9]{2})"
 
-# Each alternative lists its groups in the order they are captured, and the
-# field each group fills.
-_ISO_DASH = (
-    rf"({_D}{{4}})-({_D}{{1,2}})-({_D}{{1,2}})"
-    rf"(?:[ T]({_D}{{2}}):({_D}{{2}})(?::({_D}{{2}})(?:\.({_D}{{1,9}}))?)?(?:Z|[+-]{_D}{{2}}:{_D}{{2}})?)?",
-    ["y", "M", "d", "H", "m", "s", "f"],
-)
-_COMPACT = (
-    rf"({_D}{{4}})({_D}{{2}})({_D}{{2}})(?:T({_D}{{2}})({_D}{{2}})({_D}{{2}}))?",
-    ["y", "M", "d", "H", "m", "s"],
-)
-_SLASH_YEAR_FIRST = (
-    rf"({_D}{{4}})/({_D}{{1,2}})/({_D}{{1,2}})(?: ({_D}{{2}}):({_D}{{2}})(?::({_D}{{2}}))?)?",
-    ["y", "M", "d", "H", "m", "s"],
-)
-_SLASH_MONTH_FIRST = (
-    rf"({_D}{{1,2}})/({_D}{{1,2}})/({_D}{{4}})(?: ({_D}{{2}}):({_D}{{2}})(?::({_D}{{2}}))?)?",
-    ["M", "d", "y", "H", "m", "s"],
-)
+# Each spelling with the part of it to replace and the replacement, the most frequent first.
+ISO_FORMS = [
+    (rf"[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}({_ISO_TIME})?", None, None),
+    (rf"[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}{_ISO_TIME}{_ZONE}", f"{_ZONE}$", ""),
+    (rf"[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}( {_TIME})?", "/", "-"),
+    ("[0-9]{8}", "^(.{4})(..)(..)$", "$1-$2-$3"),
+    ("[0-9]{8}T[0-9]{6}", "^(.{4})(..)(..)T(..)(..)(..)$", "$1-$2-$3 $4:$5:$6"),
+]
+MIXED_FORMS = ISO_FORMS + [(rf"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( {_TIME})?", "^([0-9]+)/([0-9]+)/([0-9]{4})", "$3-$1-$2")]
 
-ISO_FORMS = [_ISO_DASH, _COMPACT, _SLASH_YEAR_FIRST]
-MIXED_FORMS = ISO_FORMS + [_SLASH_MONTH_FIRST]
 
-_FIELDS = ["y", "M", "d", "H", "m", "s", "f"]
-
-
-def _combined(forms):
-    """One anchored pattern over all forms, and a replacement that writes the
-    canonical ``y|M|d|H|m|s|f`` text from whichever alternative matched (groups
-    of the other alternatives are empty)."""
-    pattern = "^(?:" + "|".join(p for p, _ in forms) + ")$"
-    refs = {field: [] for field in _FIELDS}
-    group = 0
-    for _, fields in forms:
-        for field in fields:
-            group += 1
-            refs[field].append(group)
-    # Each group reference is wrapped in braces-free form; numbers are never
-    # followed by a digit because '$' or '|' always comes next.
-    replacement = "|".join("".join(f"${g}" for g in refs[field]) for field in _FIELDS)
-    return pattern, replacement
-
-
-_ISO_PATTERN, _ISO_REPLACEMENT = _combined(ISO_FORMS)
-_MIXED_PATTERN, _MIXED_REPLACEMENT = _combined(MIXED_FORMS)
-
-
-def _from_parts(parts: Column, whole_seconds: bool) -> Column:
-    """Timestamp from the split canonical text, or null if impossible."""
-
-    def part(i: int) -> Column:
-        return F.nullif(parts.getItem(i), F.lit(""))
-
-    year = part(0).cast("int")
-    month = part(1).cast("int")
-    day = part(2).cast("int")
-    hour = F.coalesce(part(3).cast("int"), F.lit(0))
-    minute = F.coalesce(part(4).cast("int"), F.lit(0))
-    whole = F.coalesce(part(5), F.lit("0"))
-    if whole_seconds:
-        seconds = whole.cast("decimal(8,6)")
-    else:
-        fraction = F.rpad(F.substring(F.coalesce(part(6), F.lit("")), 1, 6), 6, "0")
-        seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
-    in_range = (hour <= 23) & (minute <= 59) & (whole.cast("int") <= 59)
-    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
-
-
-def _parse(c: Column, pattern: str, replacement: str, whole_seconds: bool) -> Column:
+def _parse(c: Column, forms: list[tuple[str, str | None, str | None]], whole_seconds: bool) -> Column:
     s = strip_white_space(c)
-    canonical = F.when(s.rlike(pattern), F.regexp_replace(s, pattern, replacement))
-    # The canonical text is bound once per row (a one-element transform), so
-    # the regular expression runs once instead of once per extracted field.
-    parts = F.split(canonical, r"\|", -1)
-    return F.transform(F.array(parts), lambda p: _from_parts(p, whole_seconds)).getItem(0)
+    spelled = [
+        F.when(s.rlike(f"^{form}$"), s if part is None else F.regexp_replace(s, part, replacement))
+        for form, part, replacement in forms
+    ]
+    # Most dates have the first spelling and need no stripping.
+    text = F.coalesce(F.when(c.rlike(rf"^{forms[0][0]}\z"), c), *spelled)
+    return (F.substring_index(text, ".", 1) if whole_seconds else text).try_cast("timestamp_ntz")
 
 
 def parse_iso_timestamp(c: Column, whole_seconds: bool = False) -> Column:
     """Parse the ISO-like spellings; anything else, or an impossible date, is null."""
-    return _parse(c, _ISO_PATTERN, _ISO_REPLACEMENT, whole_seconds)
+    return _parse(c, ISO_FORMS, whole_seconds)
 
 
 def parse_mixed_timestamp(c: Column, whole_seconds: bool = False) -> Column:
     """As ``parse_iso_timestamp``, also accepting month-first ``M/d/yyyy``."""
-    return _parse(c, _MIXED_PATTERN, _MIXED_REPLACEMENT, whole_seconds)
+    return _parse(c, MIXED_FORMS, whole_seconds)
