@@ -172,44 +172,27 @@ SELECT FeedFile, raw, trim(raw, '{WHITE_SPACE}') AS stripped FROM t
 def feed_quality_by_file(feed: DataFrame) -> DataFrame:
     """Counts of the kinds of dirt in every landed file.
 
-    repeated_rows is rows minus distinct rows over all columns, computed from
-    per-(file, row) counts so repeats are combined before any shuffle.
+    repeated_rows is rows minus distinct rows over all columns. Equal rows are
+    counted first, before any shuffle, and then looked at once.
     """
-    all_cols = feed.columns
-    repeats = (
-        feed.groupBy(*all_cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("FeedFile")
-        .agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
-    )
+    times = F.col("_times")
     non_empty_tokens = [t for t in NULL_TOKENS if t]
     # Each term is 0 or 1, never null: a null field would otherwise null the row's sum.
     token_fields = sum(
         F.coalesce(F.col(c).isin(non_empty_tokens), F.lit(False)).cast("int") for c in BUSINESS_COLUMNS
     )
-    f = null_tokens_to_null(feed)
+    rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_times")).withColumn("_token_fields", token_fields)
     date = F.col("TransactionDate")
     unreadable = sum(
         (F.col(c).isNotNull() & ~F.coalesce(is_plain_decimal(F.col(c)), F.lit(False))).cast("int")
         for c in NUMERIC_TEXT_COLUMNS
     )
-    raw_counts = feed.groupBy("FeedFile").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(token_fields).alias("null_token_fields")
-    )
-    typed_counts = f.groupBy("FeedFile").agg(
-        F.count(F.when(date.isNotNull() & has_surrounding_white_space(date), 1)).alias("padded_dates"),
-        F.count(F.when(date.isNotNull() & parse_iso_timestamp(date).isNull(), 1)).alias("bad_dates"),
-        F.sum(unreadable).alias("unreadable_numbers"),
-    )
-    return (
-        raw_counts.join(repeats, "FeedFile").join(typed_counts, "FeedFile")
-        .select(
-            "FeedFile",
-            F.col("rows").cast("bigint"),
-            F.col("repeated_rows").cast("bigint"),
-            F.col("null_token_fields").cast("bigint"),
-            F.col("padded_dates").cast("bigint"),
-            F.col("bad_dates").cast("bigint"),
-            F.col("unreadable_numbers").cast("bigint"),
-        )
-    )
+    counts = {
+        "rows": times,
+        "repeated_rows": times - 1,
+        "null_token_fields": times * F.col("_token_fields"),
+        "padded_dates": F.when(date.isNotNull() & has_surrounding_white_space(date), times).otherwise(0),
+        "bad_dates": F.when(date.isNotNull() & parse_iso_timestamp(date).isNull(), times).otherwise(0),
+        "unreadable_numbers": times * unreadable,
+    }
+    return null_tokens_to_null(rows).groupBy("FeedFile").agg(*[F.sum(c).alias(name) for name, c in counts.items()])

@@ -108,6 +108,16 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table whose key is among ``keys``, a written table of one column.
+
+    A load brings few keys compared with what is stored. As the size of a written
+    table is known, Spark broadcasts the keys as long as they are small enough,
+    and the stored rows are filtered where they are read instead of shuffled.
+    """
+    return stored.join(keys, keys.columns, "left_semi")
+
+
 def plan_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -137,25 +147,20 @@ def plan_load(
     accepted = files.where("accepted").select("FeedFile", "ok")
     good = lines.join(files.where(~F.col("accepted")).select("FeedFile"), "FeedFile", "left_anti")
 
-    stored_ids = stored_tx.select("TransactionID").where(F.col("TransactionID").isNotNull())
-    tx = good.select("FeedFile", *TRANSACTION_COLUMNS).distinct()
-    det = good.select(
-        "FeedFile", *[F.col("d_" + c).alias(c) for c in DETAIL_COLUMNS]
-    )
+    known = cut(stored_among(stored_tx.select("TransactionID"), cut(lines.select("TransactionID").distinct())))
+    new = good.join(known, "TransactionID", "left_anti")
+    tx = cut(new.select("FeedFile", *TRANSACTION_COLUMNS).distinct())
 
     # Per (file, transaction) not yet stored: number of typed versions.
-    ft = (
-        tx.join(stored_ids, "TransactionID", "left_anti")
-        .groupBy("FeedFile", "TransactionID")
-        .agg(F.count(F.lit(1)).alias("versions"))
-    )
+    ft = tx.groupBy("FeedFile", "TransactionID").agg(F.count(F.lit(1)).alias("versions"))
     # Detail lines of transactions not yet stored, with their stored twin if any.
-    stored_keys = stored_details.select(
-        F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st")
-    )
+    # The two key columns of an accepted file's line are equal.
+    det = new.select("FeedFile", *[F.col("d_" + c).alias(c) for c in DETAIL_COLUMNS])
+    keys = cut(det.select("TransactionDetailID").distinct())
+    twins = stored_among(stored_details.select("TransactionDetailID", "TransactionID"), keys)
+    twins = twins.select(F.col("TransactionDetailID").alias("_sd"), F.col("TransactionID").alias("_st"))
     dr = (
-        det.join(stored_ids, "TransactionID", "left_anti")
-        .join(stored_keys, F.col("TransactionDetailID") == F.col("_sd"), "left")
+        det.join(twins, F.col("TransactionDetailID") == F.col("_sd"), "left")
         .select(
             "FeedFile",
             *DETAIL_COLUMNS,
@@ -351,10 +356,15 @@ def _staged_attempt(store: TableStore, batch_id: str) -> str | None:
     return store.batch_path(rows[0]["batch_id"], "") if rows else None
 
 
-def commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None) -> None:
+def commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | None, again: bool = True) -> None:
     """Append a staged batch: details, then transactions, then what they add to
     each day, rows set aside and log rows, each minus what is already stored, so
-    repeating it is safe."""
+    repeating it is safe. With ``again`` false, the batch was planned in this run,
+    which left out stored details and transactions; these are not looked up again."""
+
+    def missing(staged: DataFrame, name: str, *key: str) -> DataFrame:
+        return staged.join(store.read(name).select(*key), list(key), "left_anti")
+
     spark = store.spark
     attempt = _staged_attempt(store, batch_id)
     if attempt is None:
@@ -362,23 +372,18 @@ def commit(store: TableStore, batch_id: str, on_step: Callable[[str], None] | No
     staged_det = spark.read.parquet(f"{attempt}details")
     staged_tx = spark.read.parquet(f"{attempt}transactions")
     staged_log = spark.read.parquet(f"{attempt}log")
-    stored_det = store.details().select("TransactionDetailID", "TransactionID")
-    det = staged_det.join(stored_det, ["TransactionDetailID", "TransactionID"], "left_anti")
-    store.append("details", det)
+    details_key = ("TransactionDetailID", "TransactionID")
+    store.append("details", missing(staged_det, "details", *details_key) if again else staged_det)
     if on_step:
         on_step("details_written")
-    tx = staged_tx.join(store.transactions().select("TransactionID"), "TransactionID", "left_anti")
-    store.append("transactions", tx)
+    store.append("transactions", missing(staged_tx, "transactions", "TransactionID") if again else staged_tx)
     if on_step:
         on_step("transactions_written")
-    counted = store.read("additions").select("FeedFile", "day")
-    store.append("additions", daily_additions(staged_tx).join(counted, ["FeedFile", "day"], "left_anti"))
+    store.append("additions", missing(daily_additions(staged_tx), "additions", "FeedFile", "day"))
     for name in ("quarantine", "set_aside"):
         if path_exists(spark, f"{attempt}{name}"):
-            done = store.read(name).select("FeedFile").distinct()
-            store.append(name, spark.read.parquet(f"{attempt}{name}").join(done, "FeedFile", "left_anti"))
-    log = staged_log.join(store.load_log().select("FeedFile"), "FeedFile", "left_anti")
-    store.append("load_log", log)
+            store.append(name, missing(spark.read.parquet(f"{attempt}{name}"), name, "FeedFile"))
+    store.append("load_log", missing(staged_log, "load_log", "FeedFile"))
     store.journal_mark(batch_id, "committed")
 
 
@@ -467,7 +472,7 @@ def run_load(
     store.journal_mark(batch_id, "planned")
     if on_step:
         on_step("planned")
-    commit(store, batch_id, on_step)
+    commit(store, batch_id, on_step, again=False)
     return spark.read.parquet(f"{staged}log")
 
 

@@ -112,3 +112,11 @@ def test_format_timestamp(spark):
         [(dt.datetime(201, 3, 4, 5, 6, 7, 999),), (None,)], "v timestamp_ntz"
     )
     assert [r[0] for r in df.select(format_timestamp(F.col("v"))).collect()] == ["0201-03-04 05:06:07", None]
+
+
+def test_clean_and_padded_numbers_read_alike(spark):
+    texts = ["7", "7\u0085", " 7\n", " 7.5", "\x007", "+7", "0" * 20 + "7", "9" * 18, "9" * 19, "7\n7", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    rows = df.select(read_integer(F.col("t")), read_decimal(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [7, 7, 7, 7, None, 7, 7, int("9" * 18), None, None, None]
+    assert [r[1] for r in rows] == [7.0, 7.0, 7.0, 7.5, None, 7.0, 7.0, 1e18, 1e19, None, None]

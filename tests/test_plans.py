@@ -4,6 +4,7 @@ import io
 import pytest
 
 from kassaflow import jobs
+from kassaflow.plans.load import stored_among
 
 REPORTS = [
     "sales_by_store", "sales_by_store_id", "sales_by_store_name", "mean_store_total_by_name",
@@ -41,3 +42,12 @@ def test_flagship_prunes_and_aggregates_before_joining(spark, data_dir):
 def test_key_check_scans_only_key_columns(spark, data_dir):
     text = plan_text(jobs.transactions_missing_details(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<TransactionID:bigint>" in text
+
+
+def test_stored_rows_are_looked_up_without_a_shuffle(spark, tmp_path):
+    for name, rows in (("stored", 200_000), ("keys", 500)):
+        spark.range(rows).withColumnRenamed("id", "TransactionID").write.parquet(f"{tmp_path}/{name}")
+    found = stored_among(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "keys")))
+    text = plan_text(found)
+    assert "BroadcastHashJoin" in text and "Exchange" not in text.replace("BroadcastExchange", "")
+    assert found.count() == 500
