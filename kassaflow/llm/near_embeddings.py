@@ -25,8 +25,9 @@ from kassaflow.llm.components import connected_components
 from kassaflow.llm.storage import stored
 
 RECALL = 0.99
-#: Vectors in an average bucket, and in a block of a large one.
-BUCKET_ROWS = 32
+#: Vectors in an average bucket, and in a block of a large one. Every table needs a copy of the vectors; larger
+#: buckets need fewer tables, and comparing a thousand vectors costs less than sending them again.
+BUCKET_ROWS = 1024
 BLOCK_ROWS = 2048
 
 
