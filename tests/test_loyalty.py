@@ -1,6 +1,7 @@
 import datetime as dt
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from kassaflow import catalog, jobs
@@ -65,6 +66,19 @@ def test_recommendations_equal_the_sql(spark, data_dir, folder, task, monkeypatc
     assert [r[3] for r in got] == pytest.approx([r[3] for r in want], abs=2e-9)
 
 
+def test_similarities_serve_all_customers_that_follow():
+    """A block's similarities come once, however many batches of customers follow."""
+    kinds = {"block": pa.int32(), "CustomerID": pa.int64(), "other": pa.int64(), "products": pa.list_(pa.int64()), "similarities": pa.list_(pa.float64())}
+
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([dict(zip(kinds, r)) for r in rows], schema=pa.schema(list(kinds.items())))
+
+    near = batch((0, None, 10, [11, 12], [0.5, 0.25]), (0, None, 11, [10], [0.5]), (0, None, 12, [10], [0.25]))
+    sent = [near, batch((0, 1, None, [10], None)), batch((0, 2, None, [11, 12], None), (1, 2, None, [11, 12], None))]
+    offers = [tuple(r.values()) for b in recommendations._offers(iter(sent), 10, 1, 1) for r in b.to_pylist()]
+    assert offers == [(1, 11, 0.5), (1, 12, 0.25), (2, 10, 0.75)]
+
+
 def test_recommendations_of_a_few_customers(spark):
     """Made-up customers: 1 and 2 share a product, 3 has bought alone, 4 has bought nothing known."""
     day = dt.datetime(2024, 5, 1)
